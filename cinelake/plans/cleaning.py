@@ -7,6 +7,8 @@ pushed into the Parquet scan).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,12 +109,13 @@ def cleaning_audit(pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Rows before and after cleaning, one row per named dataset."""
     parts = []
     for name, (raw, clean) in pairs.items():
-        raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-        clean_n = clean.agg(F.count(F.lit(1)).alias("clean_rows"))
-        parts.append(raw_n.crossJoin(clean_n).select(F.lit(name).alias("dataset"), "raw_rows", "clean_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        raw_n = raw.agg(F.count(F.lit(1))).scalar()
+        clean_n = clean.agg(F.count(F.lit(1))).scalar()
+        one = raw.sparkSession.range(1).select(
+            F.lit(name).alias("dataset"), raw_n.alias("raw_rows"), clean_n.alias("clean_rows")
+        )
+        parts.append(one)
+    out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("dropped_rows", F.col("raw_rows") - F.col("clean_rows"))
 
 

@@ -18,9 +18,13 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
     cols = list(rel.columns)
     stamps = [c for c, t in zip(cols, rel.types) if str(t).startswith("TIMESTAMP")]
-    if stamps:
+    days = [c for c, t in zip(cols, rel.types) if str(t) == "DATE"]
+    if stamps or days:
         # instants far from today (epochs given in milliseconds) do not fit Python datetimes
-        repl = ", ".join(f'epoch_us("{c}") AS "{c}"' for c in stamps)
+        repl = ", ".join(
+            [f'epoch_us("{c}") AS "{c}"' for c in stamps]
+            + [f'CAST("{c}" - DATE \'1970-01-01\' AS BIGINT) AS "{c}"' for c in days]
+        )
         rel = con.sql(f"SELECT * REPLACE ({repl}) FROM ({sql})")
     return cols, rel.fetchall()
 
@@ -44,8 +48,16 @@ def _norm(v):
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     from pyspark.sql import functions as F
 
-    stamps = {f.name for f in df.schema.fields if f.dataType.typeName().startswith("timestamp")}
-    out = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
+    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+
+    def plain(c):
+        if kinds[c].startswith("timestamp"):
+            return F.unix_micros(c).alias(c)
+        if kinds[c] == "date":
+            return F.unix_date(c).cast("long").alias(c)
+        return F.col(c)
+
+    out = df.select(*[plain(c) for c in df.columns])
     return df.columns, [tuple(r) for r in out.collect()]
 
 
