@@ -126,54 +126,57 @@ def upsert_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
     return untouched.unionByName(changed.select(*history.columns))
 
 
-def refresh_rating_partitions(
-    spark: SparkSession, silver_path: str, feed: DataFrame, drop_emptied: bool = False
-) -> list[float]:
-    """Apply the feed to Silver ratings partitioned by rating, rewriting only changed partitions.
-
-    Changed partitions are those holding a row that the feed replaces or
-    deletes, plus those receiving new rows; every other partition keeps its
-    files. Returns the rewritten partition values. A partition whose rows are
-    all removed can only be dropped when the caller made the table in this
-    run and allows it (``drop_emptied``); otherwise its files are rewritten
-    by the next full build.
-    """
+def refresh_rating_partitions(spark: SparkSession, silver_path: str, feed: DataFrame) -> list[float]:
+    """Apply a raw feed to Silver ratings partitioned by rating, rewriting only changed partitions."""
     silver = read_table(spark, silver_path, schemas.SILVER_RATINGS)
     events = valid_events(feed)
     touched = events.select(*KEYS).distinct()
     old = silver.join(touched, KEYS, "left_semi")
-    new = resolve_changes(old, events)
-    # a partition changes when one of its old rows differs from the resolved row
-    gone = old.join(new, [*KEYS, "rating", "epoch_s"], "left_anti").select("rating")
-    arrived = new.join(old, [*KEYS, "rating", "epoch_s"], "left_anti").select("rating")
-    # partition values are few (one per distinct rating) and bounded by the table's directory count
-    affected = sorted({r.rating for r in gone.union(arrived).distinct().collect()})
+    return replace_touched(spark, silver_path, touched, old, resolve_changes(old, events))
+
+
+def replace_touched(
+    spark: SparkSession, silver_path: str, touched: DataFrame, old: DataFrame, new: DataFrame
+) -> list[float]:
+    """Replace the rows of ``touched`` keys (``old``) by ``new`` in a rating-partitioned table.
+
+    Changed partitions are those losing a row or receiving one; every other
+    partition keeps its files. Returns the rewritten partition values. When a
+    change empties a partition, the whole table is rewritten instead, since a
+    partition overwrite cannot express "no rows left here". The new state is
+    staged in a fresh folder first: a table cannot be overwritten while it is
+    being read.
+    """
+    workspace.ensure_checkpoint_dir(spark)
+    cols = schemas.SILVER_RATINGS_COLUMNS
+    old = old.select(*cols).checkpoint()
+    new = new.select(*cols).checkpoint()
+    same = [*KEYS, "rating", "epoch_s"]
+    moved = old.join(new, same, "left_anti").select("rating").union(
+        new.join(old, same, "left_anti").select("rating")
+    )
+    # partition values: one per distinct rating, bounded by the table's directory count
+    affected = sorted({r.rating for r in moved.distinct().collect()})
     if not affected:
         return []
-    values = F.col("rating").isin(affected)
-    stay = silver.where(values).join(touched, KEYS, "left_anti")
-    fresh = stay.unionByName(new.where(values).select(*stay.columns))
-    staged = workspace.fresh_dir(spark, "refresh")
+    silver = read_table(spark, silver_path, schemas.SILVER_RATINGS)
+    in_affected = F.col("rating").isin(affected)
+    stay = silver.where(in_affected).join(touched, KEYS, "left_anti").select(*cols)
+    fresh = stay.unionByName(new.where(in_affected))
+    staged = workspace.fresh_dir(spark, "staging")
     write_table(fresh, staged, partition_by="rating")
     staged_df = read_table(spark, staged, schemas.SILVER_RATINGS)
-    replace_partitions(staged_df, silver_path, "rating")
-    if drop_emptied:
-        kept = {r.rating for r in staged_df.select("rating").distinct().collect()}
-        _drop_partitions(spark, silver_path, "rating", [v for v in affected if v not in kept])
+    left = {r.rating for r in staged_df.select("rating").distinct().collect()}
+    if set(affected) <= left:
+        replace_partitions(staged_df, silver_path, "rating")
+        return affected
+    whole = silver.join(touched, KEYS, "left_anti").select(*cols).unionByName(new)
+    staged = workspace.fresh_dir(spark, "staging")
+    write_table(whole, staged, partition_by="rating")
+    write_table(read_table(spark, staged, schemas.SILVER_RATINGS), silver_path, partition_by="rating")
     return affected
 
 
-def _drop_partitions(spark: SparkSession, path: str, col: str, values: list[float]) -> None:
-    if not values:
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(conf)
-    for v in values:
-        fs.delete(jvm.org.apache.hadoop.fs.Path(base, f"{col}={v}"), True)
-
-
 def movie_totals(ratings: DataFrame) -> DataFrame:
     """Per movie: ``vote_count`` and ``rating_total``, the state kept between merges."""
     return ratings.groupBy("movie_id").agg(
@@ -237,7 +240,7 @@ def dynamic_partition_refresh_job(spark: SparkSession, tables_dir: str) -> DataF
     silver = root + "/silver_ratings"
     clean = clean_ratings(tables.ratings(spark, tables_dir)).select(*schemas.SILVER_RATINGS_COLUMNS)
     write_table(clean, silver, partition_by="rating")
-    refresh_rating_partitions(spark, silver, tables.rating_feed(spark, tables_dir), drop_emptied=True)
+    refresh_rating_partitions(spark, silver, tables.rating_feed(spark, tables_dir))
     return read_table(spark, silver, schemas.SILVER_RATINGS)
 
 

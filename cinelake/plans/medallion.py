@@ -299,3 +299,56 @@ RATING_HISTOGRAM_SQL = f"""
 SELECT rating, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
 FROM ({CLEAN_RATINGS_SQL}) GROUP BY rating
 """
+
+
+# --- daily increment -------------------------------------------------------------------
+
+
+def run_daily_increment(
+    spark: SparkSession,
+    root: str,
+    feed: DataFrame,
+    catalog_lines: DataFrame,
+    **thresholds,
+) -> DataFrame:
+    """Merge a day's feed events and catalog delta lines into Silver, then republish Gold.
+
+    Invalid events and malformed or unusable delta lines are written to
+    quarantine tables under ``root``. Silver movies are rewritten from a
+    checkpointed merge (lineage cut before the path is replaced); Silver
+    ratings are refreshed partition by partition. The three Gold tables are
+    recomputed from the merged Silver tables read back. Applying the same
+    increment twice changes nothing: the last delta line and the latest
+    change win again with the same values.
+    """
+    from cinelake.plans import catalog as catalog_plan
+    from cinelake.plans import feed as feed_plan
+
+    workspace.ensure_checkpoint_dir(spark)
+    write_table(
+        feed_plan.validate_feed(feed).where(F.col("reason").isNotNull()), f"{root}/quarantine_feed"
+    )
+    rows, bad = catalog_plan.parse_catalog_lines(catalog_lines)
+    unusable = rows.join(catalog_plan.usable_lines(rows), ["file_name", "line_no"], "left_anti").select(
+        "file_name", "line_no", F.lit(None).cast("string").alias("line"), F.lit("unusable").alias("reason")
+    )
+    write_table(bad.unionByName(unusable), f"{root}/quarantine_catalog")
+
+    merged = catalog_plan.merge_deltas(read_silver_movies(spark, root), rows).checkpoint()
+    write_table(merged.select(*schemas.SILVER_MOVIES_COLUMNS), table_path(root, SILVER_MOVIES))
+    feed_plan.refresh_rating_partitions(spark, table_path(root, SILVER_RATINGS), feed)
+    silver_to_gold(spark, root, **thresholds)
+    return row_counts(spark, root, (SILVER_MOVIES, SILVER_RATINGS, *GOLD_TABLES))
+
+
+def daily_incremental_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch job into a fresh root, then the feed and all catalog deltas as one increment."""
+    root = workspace.fresh_dir(spark, "medallion")
+    movies, ratings = _raw(spark, tables_dir)
+    run_medallion(spark, movies, ratings, root)
+    return run_daily_increment(
+        spark,
+        root,
+        tables.rating_feed(spark, tables_dir),
+        tables.catalog_lines(spark, tables_dir),
+    )
