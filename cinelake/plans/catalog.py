@@ -23,7 +23,8 @@ QUOTED = r'"(?:[^"]|"")*"'
 UNQUOTED = r'[^,"][^,]*'
 FIELD = f"(?:{QUOTED}|{UNQUOTED}|)"
 WELL_FORMED = f"^{FIELD}(?:,{FIELD})*$"
-FIELDS = f"(?:^|,)({QUOTED}|{UNQUOTED}|)"
+# Each match takes one field and the comma after it (a trailing empty match at the end is harmless).
+FIELDS = f"({QUOTED}|{UNQUOTED}|)(?:,|$)"
 INTEGER = r"^-?[0-9]+$"
 
 
@@ -174,7 +175,7 @@ WITH l AS (
   WHERE regexp_full_match(line, '(?:"(?:[^"]|"")*"|[^,"][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|))*')
 ), f AS (
   SELECT file_name, line_no,
-         regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"][^,]*|)', 1) AS fs
+         regexp_extract_all(line, '("(?:[^"]|"")*"|[^,"][^,]*|)(?:,|$)', 1) AS fs
   FROM ok
 ), u AS (
   SELECT file_name, line_no,
