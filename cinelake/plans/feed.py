@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelake import schemas, workspace
 from cinelake.functions import from_epoch, is_valid_rating
@@ -97,21 +98,87 @@ def _candidates(history: DataFrame, events: DataFrame) -> DataFrame:
     return hist.unionByName(ev)
 
 
+TOMBSTONES = T.StructType(
+    [
+        T.StructField("user_id", T.LongType(), True),
+        T.StructField("movie_id", T.LongType(), True),
+        T.StructField("deleted_at", T.TimestampType(), True),
+        T.StructField("feed_id", T.LongType(), True),
+    ]
+)
+
+
+def _winners(history: DataFrame, events: DataFrame, tombstones: DataFrame | None = None) -> DataFrame:
+    cand = _candidates(history, events)
+    if tombstones is not None:
+        cand = cand.unionByName(
+            tombstones.select(
+                *KEYS,
+                F.col("deleted_at").alias("_t"),
+                F.lit(1).alias("_is_event"),
+                F.col("feed_id").alias("_feed_id"),
+                F.lit(False).alias("_keep"),
+                F.lit(None).cast("double").alias("rating"),
+                F.lit(None).cast("long").alias("epoch_s"),
+                F.lit(None).cast("timestamp").alias("rated_at"),
+            )
+        )
+    return cand.groupBy(*KEYS).agg(
+        F.max(F.struct("_t", "_is_event", "_feed_id", "_keep", "rating", "epoch_s", "rated_at")).alias("w")
+    )
+
+
 def resolve_changes(history: DataFrame, events: DataFrame) -> DataFrame:
     """Winner per (user, movie) among history rows and events, as clean rating rows.
 
     One aggregate (max over a struct of the ordering fields and the row), so
     a hot key is reduced before the shuffle. Winning deletes give no row.
     """
-    cand = _candidates(history, events)
-    win = cand.groupBy(*KEYS).agg(
-        F.max(F.struct("_t", "_is_event", "_feed_id", "_keep", "rating", "epoch_s", "rated_at")).alias("w")
-    )
+    win = _winners(history, events)
     return win.where(F.col("w._keep")).select(
         *KEYS, F.col("w.rating").alias("rating"), F.col("w.epoch_s").alias("epoch_s"), F.col("w.rated_at").alias("rated_at")
     )
 
 
+def resolve_with_tombstones(
+    history: DataFrame, events: DataFrame, tombstones: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`resolve_changes`, remembering winning deletes across increments.
+
+    A delete that wins leaves a tombstone (key, event time, feed id). When
+    events arrive in several increments, a late event older than an earlier
+    increment's delete meets the tombstone and loses, exactly as it would
+    have lost had both arrived together. Returns (rows, tombstones) for the
+    touched keys, computed once and checkpointed: the caller is about to
+    replace the tables they were read from.
+    """
+    workspace.ensure_checkpoint_dir(history.sparkSession)
+    win = _winners(history, events, tombstones).checkpoint()
+    rows = win.where(F.col("w._keep")).select(
+        *KEYS, F.col("w.rating").alias("rating"), F.col("w.epoch_s").alias("epoch_s"), F.col("w.rated_at").alias("rated_at")
+    )
+    tombs = win.where(~F.col("w._keep")).select(
+        *KEYS, F.col("w._t").alias("deleted_at"), F.col("w._feed_id").alias("feed_id")
+    )
+    return rows, tombs
+
+
+def merge_tombstones(spark: SparkSession, path: str, touched: DataFrame, fresh: DataFrame) -> None:
+    """Replace the tombstones of ``touched`` keys at ``path`` by ``fresh`` (lineage cut first)."""
+    kept = read_tombstones(spark, path).join(touched, KEYS, "left_anti")
+    merged = kept.unionByName(fresh.select(*TOMBSTONES.fieldNames())).checkpoint()
+    write_table(merged, path)
+
+
+def read_tombstones(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TOMBSTONES).parquet(path)
+
+
+def create_tombstones(spark: SparkSession, path: str) -> None:
+    """An empty tombstone table."""
+    write_table(spark.createDataFrame([], TOMBSTONES), path)
+
+
 def upsert_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Silver ratings after merging a raw feed: validated, deduplicated, latest change wins.
 
@@ -126,13 +193,26 @@ def upsert_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
     return untouched.unionByName(changed.select(*history.columns))
 
 
-def refresh_rating_partitions(spark: SparkSession, silver_path: str, feed: DataFrame) -> list[float]:
-    """Apply a raw feed to Silver ratings partitioned by rating, rewriting only changed partitions."""
+def refresh_rating_partitions(
+    spark: SparkSession, silver_path: str, feed: DataFrame, tombstones_path: str | None = None
+) -> list[float]:
+    """Apply a raw feed to Silver ratings partitioned by rating, rewriting only changed partitions.
+
+    With ``tombstones_path`` (a table made by :func:`create_tombstones`),
+    winning deletes are remembered, so increments applied one after another
+    give the same table as one merge of all their events.
+    """
+    workspace.ensure_checkpoint_dir(spark)
     silver = read_table(spark, silver_path, schemas.SILVER_RATINGS)
     events = valid_events(feed)
-    touched = events.select(*KEYS).distinct()
+    touched = events.select(*KEYS).distinct().checkpoint()
     old = silver.join(touched, KEYS, "left_semi")
-    return replace_touched(spark, silver_path, touched, old, resolve_changes(old, events))
+    if tombstones_path is None:
+        return replace_touched(spark, silver_path, touched, old, resolve_changes(old, events))
+    tombs = read_tombstones(spark, tombstones_path).join(touched, KEYS, "left_semi")
+    rows, new_tombs = resolve_with_tombstones(old, events, tombs)
+    merge_tombstones(spark, tombstones_path, touched, new_tombs)
+    return replace_touched(spark, silver_path, touched, old, rows)
 
 
 def replace_touched(

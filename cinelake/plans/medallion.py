@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas, workspace
 from cinelake.plans import analytics
+from cinelake.plans import catalog as catalog_plan
+from cinelake.plans import feed as feed_plan
 from cinelake.plans.cleaning import (
     CLEAN_RATINGS_SQL,
     clean_movies,
@@ -38,6 +40,7 @@ SILVER_MOVIES = "silver_movies"
 SILVER_RATINGS = "silver_ratings"
 QUARANTINE_MOVIES = "quarantine_movies"
 QUARANTINE_RATINGS = "quarantine_ratings"
+FEED_TOMBSTONES = "feed_tombstones"
 GOLD_TABLES = ("top_rated", "genre_stats", "top_per_genre")
 
 
@@ -122,6 +125,8 @@ def run_medallion(
     """
     bronze_to_silver_movies(raw_movies, root)
     bronze_to_silver_ratings(raw_ratings, root)
+    # a fresh history has no remembered deletes yet
+    feed_plan.create_tombstones(spark, table_path(root, FEED_TOMBSTONES))
     silver_to_gold(spark, root, **thresholds)
     return row_counts(spark, root, (SILVER_MOVIES, SILVER_RATINGS, *GOLD_TABLES))
 
@@ -317,13 +322,12 @@ def run_daily_increment(
     quarantine tables under ``root``. Silver movies are rewritten from a
     checkpointed merge (lineage cut before the path is replaced); Silver
     ratings are refreshed partition by partition. The three Gold tables are
-    recomputed from the merged Silver tables read back. Applying the same
-    increment twice changes nothing: the last delta line and the latest
-    change win again with the same values.
+    recomputed from the merged Silver tables read back. Winning deletes are
+    remembered under ``root/feed_tombstones``, so increments applied one after
+    another equal one merge of all their events. Applying the same increment
+    twice changes nothing: the last delta line and the latest change win again
+    with the same values.
     """
-    from cinelake.plans import catalog as catalog_plan
-    from cinelake.plans import feed as feed_plan
-
     workspace.ensure_checkpoint_dir(spark)
     write_table(
         feed_plan.validate_feed(feed).where(F.col("reason").isNotNull()), f"{root}/quarantine_feed"
@@ -336,7 +340,9 @@ def run_daily_increment(
 
     merged = catalog_plan.merge_deltas(read_silver_movies(spark, root), rows).checkpoint()
     write_table(merged.select(*schemas.SILVER_MOVIES_COLUMNS), table_path(root, SILVER_MOVIES))
-    feed_plan.refresh_rating_partitions(spark, table_path(root, SILVER_RATINGS), feed)
+    feed_plan.refresh_rating_partitions(
+        spark, table_path(root, SILVER_RATINGS), feed, table_path(root, FEED_TOMBSTONES)
+    )
     silver_to_gold(spark, root, **thresholds)
     return row_counts(spark, root, (SILVER_MOVIES, SILVER_RATINGS, *GOLD_TABLES))
 

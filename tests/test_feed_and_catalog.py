@@ -199,3 +199,27 @@ def test_delta_merge_and_history(spark):
         (2, 1, "Keep (1991)", None, True),
         (3, 1, "Added (2010)", "d_20260101_s00.csv", True),
     ]
+
+
+def test_daily_increments_in_two_parts_equal_one_merge(spark, scratch):
+    from conftest import data_dir, plain_rows
+
+    from cinelake.plans import medallion
+    from cinelake.sources import tables
+
+    d = data_dir("sf0.001")
+    movies, ratings = tables.movies(spark, d), tables.ratings(spark, d)
+    raw_feed, lines = tables.rating_feed(spark, d), tables.catalog_lines(spark, d)
+    medallion.run_medallion(spark, movies, ratings, scratch)
+    cut = raw_feed.agg(F.percentile_approx(F.unix_seconds("received_at"), 0.5)).first()[0]
+    early = raw_feed.where(F.unix_seconds("received_at") <= cut)
+    late = raw_feed.where(F.unix_seconds("received_at") > cut)
+    medallion.run_daily_increment(spark, scratch, early, lines.where("file_name < 'catalog_delta_20260301'"))
+    medallion.run_daily_increment(spark, scratch, late, lines)
+    report = {r.table_name: r.row_count for r in medallion.run_daily_increment(spark, scratch, late, lines).collect()}
+    got = medallion.read_silver_ratings(spark, scratch)
+    expect = feed.upsert_ratings(clean_ratings(ratings), raw_feed).select(*schemas.SILVER_RATINGS_COLUMNS)
+    assert plain_rows(got) == plain_rows(expect)
+    assert report["silver_ratings"] == expect.count()
+    merged = catalog.merge_deltas(clean_movies(movies), catalog.parse_catalog_lines(lines)[0])
+    assert sorted(medallion.read_silver_movies(spark, scratch).collect()) == sorted(merged.collect())
