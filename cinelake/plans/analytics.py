@@ -71,20 +71,29 @@ def top_rated(ratings: DataFrame, movies: DataFrame, min_votes: int = 50, k: int
     limit comes after the catalog join, so ratings of unknown movies never take
     a slot; Spark plans the order and limit as one ``TakeOrderedAndProject``.
     """
-    stats = min_support(movie_stats(ratings, rounded_to=2), min_votes)
+    return top_rated_from_parts(movie_parts(ratings), movies, min_votes, k)
+
+
+def top_rated_from_parts(parts: DataFrame, movies: DataFrame, min_votes: int = 50, k: int = 20) -> DataFrame:
+    """:func:`top_rated` from per-movie parts (see :func:`movie_parts`)."""
+    stats = min_support(finish_parts(parts, rounded_to=2), min_votes)
     named = enrich(stats, movies.select("movie_id", "title"), "movie_id")
     return top_k(named.select("movie_id", "title", "vote_count", "avg_rating"), by_rounded_mean(), k)
 
 
-def genre_parts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per genre token: merged rating parts, each rating counted once per token of its movie."""
-    joined = fanout(movie_parts(ratings), movie_genres(movies))
-    return joined.groupBy("genre").agg(*merge_parts())
+def genre_parts(parts: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre token: per-movie parts merged, each rating counted once per token of its movie."""
+    return fanout(parts, movie_genres(movies)).groupBy("genre").agg(*merge_parts())
 
 
 def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: ``rating_count`` and the mean over those ratings, rounded half up."""
-    return finish_parts(genre_parts(ratings, movies), "rating_count", "avg_rating", rounded_to=2)
+    return genre_stats_from_parts(movie_parts(ratings), movies)
+
+
+def genre_stats_from_parts(parts: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`genre_stats` from per-movie parts."""
+    return finish_parts(genre_parts(parts, movies), "rating_count", "avg_rating", rounded_to=2)
 
 
 def ordered_genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -93,15 +102,15 @@ def ordered_genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def ranked_genre_movies(
-    ratings: DataFrame, movies: DataFrame, min_votes: int = 10, keep: list[str] | None = None
+    parts: DataFrame, movies: DataFrame, min_votes: int = 10, keep: list[str] | None = None
 ) -> DataFrame:
     """Movies with enough votes, one row per genre token, with ranking columns.
 
-    Columns: movie_id, genre, vote_count, ``_mean`` (unrounded), avg_rating
-    (rounded) and any ``keep`` columns of the catalog.
+    Takes per-movie parts. Columns: movie_id, genre, vote_count, ``_mean``
+    (unrounded), avg_rating (rounded) and any ``keep`` columns of the catalog.
     """
     keep = keep or []
-    p = min_support(movie_parts(ratings).withColumnRenamed("n", "vote_count"), min_votes)
+    p = min_support(parts.withColumnRenamed("n", "vote_count"), min_votes)
     stats = p.select(
         "movie_id",
         "vote_count",
@@ -118,7 +127,7 @@ def _rounded_votes():
 
 def rank_within_genre(ratings: DataFrame, movies: DataFrame, min_votes: int = 10) -> DataFrame:
     """Every movie of each genre numbered from 1 by unrounded mean, votes, then id."""
-    ranked = rank_within(ranked_genre_movies(ratings, movies, min_votes), "genre", by_mean(), "genre_rank")
+    ranked = rank_within(ranked_genre_movies(movie_parts(ratings), movies, min_votes), "genre", by_mean(), "genre_rank")
     return ranked.select(
         "genre", "genre_rank", "movie_id", F.col("_mean").alias("avg_rating"), "vote_count"
     )
@@ -126,7 +135,8 @@ def rank_within_genre(ratings: DataFrame, movies: DataFrame, min_votes: int = 10
 
 def genre_leaders(ratings: DataFrame, movies: DataFrame, min_votes: int = 10, n: int = 5) -> DataFrame:
     """Rows of :func:`rank_within_genre` with rank at most ``n`` (unrounded mean)."""
-    top = top_n_per_group(ranked_genre_movies(ratings, movies, min_votes), "genre", by_mean(), n, "genre_rank")
+    ranked = ranked_genre_movies(movie_parts(ratings), movies, min_votes)
+    top = top_n_per_group(ranked, "genre", by_mean(), n, "genre_rank")
     return top.select("genre", "genre_rank", "movie_id", F.col("_mean").alias("avg_rating"), "vote_count")
 
 
@@ -136,8 +146,12 @@ def top_per_genre(ratings: DataFrame, movies: DataFrame, min_votes: int = 10, n:
     Ranked on the unrounded mean, then votes, then id; the mean is rounded
     half up only for output. Ordered by genre, then rank.
     """
-    keep = ["title", "release_year"]
-    ranked = ranked_genre_movies(ratings, movies, min_votes, keep)
+    return top_per_genre_from_parts(movie_parts(ratings), movies, min_votes, n)
+
+
+def top_per_genre_from_parts(parts: DataFrame, movies: DataFrame, min_votes: int = 10, n: int = 5) -> DataFrame:
+    """:func:`top_per_genre` from per-movie parts."""
+    ranked = ranked_genre_movies(parts, movies, min_votes, ["title", "release_year"])
     top = top_n_per_group(ranked, "genre", by_mean(), n, "genre_rank")
     return top.select(
         "genre", "genre_rank", "title", "avg_rating", "vote_count", "release_year"

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import schemas, workspace
+from cinelake.operators.caching import shared
 from cinelake.plans import analytics
 from cinelake.plans import catalog as catalog_plan
 from cinelake.plans import feed as feed_plan
@@ -87,18 +88,36 @@ def gold_results(
     n: int = 5,
 ) -> dict[str, DataFrame]:
     """The three Gold analyses over clean (or Silver) ratings and movies."""
+    return gold_from_parts(analytics.movie_parts(ratings), movies, top_min_votes, k, genre_min_votes, n)
+
+
+def gold_from_parts(
+    parts: DataFrame,
+    movies: DataFrame,
+    top_min_votes: int = 50,
+    k: int = 20,
+    genre_min_votes: int = 10,
+    n: int = 5,
+) -> dict[str, DataFrame]:
+    """The three Gold analyses from per-movie rating parts: all need only those."""
     return {
-        "top_rated": analytics.top_rated(ratings, movies, top_min_votes, k),
-        "genre_stats": analytics.ordered_genre_stats(ratings, movies),
-        "top_per_genre": analytics.top_per_genre(ratings, movies, genre_min_votes, n),
+        "top_rated": analytics.top_rated_from_parts(parts, movies, top_min_votes, k),
+        "genre_stats": analytics.genre_stats_from_parts(parts, movies).orderBy(*analytics.genre_order()),
+        "top_per_genre": analytics.top_per_genre_from_parts(parts, movies, genre_min_votes, n),
     }
 
 
 def silver_to_gold(spark: SparkSession, root: str, **thresholds) -> None:
-    """Read Silver back from storage and publish the three Gold tables, one file each."""
-    results = gold_results(read_silver_ratings(spark, root), read_silver_movies(spark, root), **thresholds)
-    for name, df in results.items():
-        publish_single_file(df, table_path(root, name))
+    """Read Silver back from storage and publish the three Gold tables, one file each.
+
+    Silver ratings are scanned once: the per-movie parts (one small row per
+    movie) are kept for the three analyses and released afterwards.
+    """
+    parts = analytics.movie_parts(read_silver_ratings(spark, root))
+    with shared(parts) as kept:
+        results = gold_from_parts(kept, read_silver_movies(spark, root), **thresholds)
+        for name, df in results.items():
+            publish_single_file(df, table_path(root, name))
 
 
 def row_counts(spark: SparkSession, root: str, names: tuple[str, ...]) -> DataFrame:

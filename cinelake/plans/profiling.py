@@ -7,15 +7,12 @@ driver or from ``inputFiles()`` (which ignores partition filters).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake import schemas, workspace
+from cinelake.operators.caching import shared
 from cinelake.plans import medallion
 from cinelake.plans.cleaning import clean_ratings
 from cinelake.sources import tables
@@ -72,16 +69,6 @@ def pruning_report(
     )
 
 
-@contextmanager
-def shared(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for the block, then release exactly that cache (no global clear)."""
-    cached = df.persist(level)
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-
-
 def cached_counts(spark: SparkSession, ratings: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Total rows, distinct movies and rows at or above ``threshold``, from one cached scan.
 
