@@ -204,8 +204,9 @@ def refresh_rating_partitions(
     """
     workspace.ensure_checkpoint_dir(spark)
     silver = read_table(spark, silver_path, schemas.SILVER_RATINGS)
-    events = valid_events(feed)
-    touched = events.select(*KEYS).distinct().checkpoint()
+    # the feed's valid events are read several times below: materialise them once
+    events = valid_events(feed).checkpoint()
+    touched = events.select(*KEYS).distinct()
     old = silver.join(touched, KEYS, "left_semi")
     if tombstones_path is None:
         return replace_touched(spark, silver_path, touched, old, resolve_changes(old, events))
@@ -306,12 +307,15 @@ def feed_dedup_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def upsert_ratings_from_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean ratings with the whole feed merged in; invalid events quarantined."""
-    feed = tables.rating_feed(spark, tables_dir)
+    """Silver ratings built from the history, then updated in place from the feed, read back."""
     root = workspace.fresh_dir(spark, "feed")
+    feed = tables.rating_feed(spark, tables_dir)
     write_table(validate_feed(feed).where(F.col("reason").isNotNull()), root + "/quarantine")
-    history = clean_ratings(tables.ratings(spark, tables_dir))
-    return upsert_ratings(history, feed).select(*schemas.CLEAN_RATINGS_COLUMNS)
+    silver = root + "/silver_ratings"
+    clean = clean_ratings(tables.ratings(spark, tables_dir)).select(*schemas.SILVER_RATINGS_COLUMNS)
+    write_table(clean, silver, partition_by="rating")
+    refresh_rating_partitions(spark, silver, feed)
+    return read_table(spark, silver, schemas.SILVER_RATINGS).select(*schemas.CLEAN_RATINGS_COLUMNS)
 
 
 def dynamic_partition_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,11 +330,13 @@ def dynamic_partition_refresh_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def incremental_movie_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-movie statistics kept current through the feed merge, persisted between runs."""
+    workspace.ensure_checkpoint_dir(spark)
     root = workspace.fresh_dir(spark, "feed")
-    history = clean_ratings(tables.ratings(spark, tables_dir))
+    write_table(clean_ratings(tables.ratings(spark, tables_dir)), root + "/history")
+    history = spark.read.parquet(root + "/history")
     write_table(movie_totals(history), root + "/movie_totals_v0")
     previous = spark.read.parquet(root + "/movie_totals_v0")
-    events = valid_events(tables.rating_feed(spark, tables_dir))
+    events = valid_events(tables.rating_feed(spark, tables_dir)).checkpoint()
     touched = events.select(*KEYS).distinct()
     before = history.join(touched, KEYS, "left_semi")
     after = resolve_changes(before, events)
