@@ -15,10 +15,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(__file__))
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="cinelake-tests-")
@@ -42,19 +38,3 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def plain_rows(df) -> list[tuple]:
-    """Sorted rows with instants and dates as numbers: some lie beyond Python's datetime range."""
-    from pyspark.sql import functions as F
-
-    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
-
-    def plain(c):
-        if kinds[c].startswith("timestamp"):
-            return F.unix_micros(c).alias(c)
-        if kinds[c] == "date":
-            return F.unix_date(c).alias(c)
-        return F.col(c)
-
-    return sorted((tuple(r) for r in df.select(*[plain(c) for c in df.columns]).collect()), key=repr)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
+from support import data_dir
 from oracle import diff
 
 from cinelake.plans import analytics, catalog, cleaning, feed, layouts, medallion, profiling, reports

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from conftest import data_dir
+from support import data_dir
 from pyspark.sql import functions as F
 
 from cinelake import schemas

@@ -202,7 +202,7 @@ def test_delta_merge_and_history(spark):
 
 
 def test_daily_increments_in_two_parts_equal_one_merge(spark, scratch):
-    from conftest import data_dir, plain_rows
+    from support import data_dir, plain_rows
 
     from cinelake.plans import medallion
     from cinelake.sources import tables

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from conftest import data_dir, plain_rows
+from support import data_dir, plain_rows
 from pyspark.sql import functions as F
 
 from cinelake import schemas
