@@ -273,7 +273,7 @@ def rated_movie_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_groups(clean_ratings(tables.ratings(spark, tables_dir)), "movie_id", "movies")
 
 
-# --- reference SQL (DuckDB dialect) over views named like the raw tables -----------
+# --- expected-result SQL (DuckDB dialect) over views named like the raw tables -----------
 # Means are rounded half up exactly: ratings summed in ten-thousandths of a star,
 # then integer division, matching ``rounded_mean``.
 

@@ -163,7 +163,7 @@ def movie_catalog_history_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return with_current_flag(spark.read.parquet(path))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------
+# --- expected-result SQL (DuckDB dialect) ----------------------------------------------------
 
 CATALOG_CSV_PARSE_SQL = """
 WITH l AS (

@@ -187,7 +187,7 @@ def cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB dialect) over views named like the raw tables -----------
+# --- expected-result SQL (DuckDB dialect) over views named like the raw tables -----------
 
 CLEAN_MOVIES_SQL = """
 SELECT movie_id, title, genres,

@@ -120,20 +120,3 @@ def approx_heavy_hitter_movies_job(spark: SparkSession, tables_dir: str) -> Data
 def sampled_genre_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genre statistics estimated from a ten-percent sample of clean ratings."""
     return sampled_genre_stats(*_clean(spark, tables_dir))
-
-
-# --- reference SQL (DuckDB dialect): the exact values the estimates approximate -------
-
-EXACT_DISTINCT_RATERS_SQL = """
-WITH m AS (
-  SELECT movie_id, genres FROM movies
-  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> ''
-  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title ASC, genres ASC NULLS LAST) = 1
-), g AS (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM m WHERE genres IS NOT NULL),
-r AS (
-  SELECT user_id, movie_id FROM ratings
-  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
-    AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
-)
-SELECT genre, CAST(count(DISTINCT user_id) AS DOUBLE) AS est_raters FROM r JOIN g USING (movie_id) GROUP BY genre
-"""

@@ -344,7 +344,7 @@ def incremental_movie_stats_job(spark: SparkSession, tables_dir: str) -> DataFra
     return totals_to_stats(spark.read.parquet(root + "/movie_totals_v1"))
 
 
-# --- reference SQL (DuckDB dialect) over views named like the raw tables -----------
+# --- expected-result SQL (DuckDB dialect) over views named like the raw tables -----------
 
 FEED_VALIDATE_SQL = """
 WITH n AS (SELECT *, lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS op_norm FROM rating_feed),

@@ -298,7 +298,7 @@ def csv_scan_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.read_ratings_csv(spark, path)
 
 
-# --- reference SQL (DuckDB dialect) over views named like the raw tables -----------
+# --- expected-result SQL (DuckDB dialect) over views named like the raw tables -----------
 
 SILVER_RATINGS_SQL = f"""
 SELECT user_id, movie_id, epoch_s, rated_at, rating FROM ({CLEAN_RATINGS_SQL})

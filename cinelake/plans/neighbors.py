@@ -82,7 +82,7 @@ def co_rating_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co_rating_components(clean_ratings(tables.ratings(spark, tables_dir)))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------------
+# --- expected-result SQL (DuckDB dialect) ----------------------------------------------------
 
 SIMILAR_MOVIES_SQL = """
 WITH r AS (

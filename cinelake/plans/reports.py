@@ -222,7 +222,7 @@ def split_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_genre_summary(tables.movies(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB dialect) over views named like the raw tables -----------
+# --- expected-result SQL (DuckDB dialect) over views named like the raw tables -----------
 
 _CLEAN = """
 clean_movies AS (

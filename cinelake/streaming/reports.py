@@ -14,7 +14,7 @@ or a watermark guess.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -165,27 +165,20 @@ def trending_movies(events: DataFrame, window_hours: int = 24, top: int = 10) ->
 def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user's events, split by ``gap_minutes`` of inactivity.
 
-    A new session starts when an event comes at least the gap after the
-    previous one (by event time). Result: user, session start, session end
-    (last event plus the gap), events and rate events.
+    Spark's session windows give exactly this rule: an event joins the open
+    session when it comes less than the gap after the previous one, and a
+    session ends at its last event plus the gap. Result: user, session start,
+    session end, events and rate events.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    w = Window.partitionBy("user_id").orderBy("event_at", "feed_id")
-    t = F.unix_micros("event_at")
-    marked = events.select("user_id", "feed_id", "event_at", "op_norm").withColumn(
-        "_new", F.coalesce((t - F.lag(t).over(w)) >= F.lit(gap_us), F.lit(True)).cast("int")
-    )
-    numbered = marked.withColumn("_session", F.sum("_new").over(w))
-    per = numbered.groupBy("user_id", "_session").agg(
-        F.min("event_at").alias("session_start"),
-        F.max("event_at").alias("_last"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("op_norm") == F.lit("rate"), F.lit(1))).alias("rate_events"),
+    gap = f"{gap_minutes} minutes"
+    is_rate = F.col("op_norm") == F.lit("rate")
+    per = events.groupBy("user_id", F.session_window("event_at", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("events"), F.count(F.when(is_rate, F.lit(1))).alias("rate_events")
     )
     return per.select(
         "user_id",
-        "session_start",
-        (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+        F.col("s.start").alias("session_start"),
+        F.col("s.end").alias("session_end"),
         "events",
         "rate_events",
     )
