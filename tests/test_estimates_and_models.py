@@ -132,3 +132,22 @@ def test_feed_predictions_stay_in_range_and_beat_the_mean(spark):
     ).first()
     assert 0.5 <= r.lo and r.hi <= 5.0 and r.n == r.ids
     assert r.rmse <= 0.9 * r.base
+
+
+def test_recommendations_are_unrated_catalog_movies_in_score_order(spark):
+    ratings, movies = clean_pair(spark)
+    recs = models.recommend_unrated(ratings, movies)
+    rows = recs.collect()
+    rated = {(r.user_id, r.movie_id) for r in ratings.select("user_id", "movie_id").collect()}
+    catalog = {r.movie_id for r in movies.select("movie_id").collect()}
+    active = {r.user_id for r in ratings.groupBy("user_id").count().where("count >= 5").collect()}
+    by_user = {}
+    for r in rows:
+        assert (r.user_id, r.movie_id) not in rated and r.movie_id in catalog
+        by_user.setdefault(r.user_id, []).append((r.rec_rank, r.score, r.movie_id))
+    assert set(by_user) == active
+    for recs_u in by_user.values():
+        recs_u.sort()
+        assert [x[0] for x in recs_u] == list(range(1, len(recs_u) + 1))
+        assert len(recs_u) == 10 and len({x[2] for x in recs_u}) == 10
+        assert all(a[1] >= b[1] for a, b in zip(recs_u, recs_u[1:]))
