@@ -126,6 +126,39 @@ def with_current_flag(history: DataFrame) -> DataFrame:
     )
 
 
+def delta_file_audit(lines: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per delta file: lines, skipped (header or blank), malformed, parsed and usable lines,
+    and the distinct usable ids that are new to the catalog or already known."""
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    skipped = (text == "") | ((F.col("line_no") == 1) & (text == F.lit(HEADER)))
+    per_line = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(skipped).cast("long").alias("skipped")
+    )
+    rows, bad = parse_catalog_lines(lines)
+    malformed = bad.groupBy("file_name").agg(F.count(F.lit(1)).alias("malformed"))
+    parsed = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("parsed"), F.count_if(required(["movie_id"], ["title"])).cast("long").alias("usable")
+    )
+    ids = usable_lines(rows).select("file_name", "movie_id").distinct()
+    known = movies.select("movie_id", F.lit(True).alias("_known"))
+    tagged = ids.join(known, "movie_id", "left").groupBy("file_name").agg(
+        F.count_if(F.col("_known").isNull()).cast("long").alias("new_ids"),
+        F.count_if(F.col("_known").isNotNull()).cast("long").alias("known_ids"),
+    )
+    zero = F.lit(0).cast("long")
+    out = per_line.join(malformed, "file_name", "left").join(parsed, "file_name", "left").join(tagged, "file_name", "left")
+    return out.select(
+        "file_name",
+        "lines",
+        "skipped",
+        F.coalesce("malformed", zero).alias("malformed"),
+        F.coalesce("parsed", zero).alias("parsed"),
+        F.coalesce("usable", zero).alias("usable"),
+        F.coalesce("new_ids", zero).alias("new_ids"),
+        F.coalesce("known_ids", zero).alias("known_ids"),
+    )
+
+
 # --- jobs over a folder of raw tables -------------------------------------------------
 
 
@@ -188,3 +221,39 @@ SELECT file_name, line_no,
        NULLIF(vs[2], '') AS title, NULLIF(vs[3], '') AS genres
 FROM u
 """
+
+
+def catalog_delta_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line accounting of every catalog delta file against the clean catalog."""
+    return delta_file_audit(tables.catalog_lines(spark, tables_dir), clean_movies(tables.movies(spark, tables_dir)))
+
+
+CATALOG_DELTA_AUDIT_SQL = f"""
+WITH parsed AS ({CATALOG_CSV_PARSE_SQL}),
+clean AS (
+  SELECT movie_id FROM movies WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> '' GROUP BY movie_id
+),
+l AS (
+  SELECT file_name, count(*) AS lines,
+         count(*) FILTER (WHERE regexp_replace(line, '\\r$', '') = ''
+                          OR (line_no = 1 AND regexp_replace(line, '\\r$', '') = 'movieId,title,genres')) AS skipped
+  FROM catalog_csv GROUP BY file_name
+),
+p AS (
+  SELECT file_name, count(*) AS parsed,
+         count(*) FILTER (WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> '') AS usable
+  FROM parsed GROUP BY file_name
+),
+ids AS (
+  SELECT DISTINCT file_name, movie_id FROM parsed WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> ''
+),
+k AS (
+  SELECT file_name, count(*) FILTER (WHERE c.movie_id IS NULL) AS new_ids,
+         count(*) FILTER (WHERE c.movie_id IS NOT NULL) AS known_ids
+  FROM ids LEFT JOIN clean c USING (movie_id) GROUP BY file_name
+)
+SELECT l.file_name, l.lines, l.skipped, l.lines - l.skipped - coalesce(p.parsed, 0) AS malformed,
+       coalesce(p.parsed, 0) AS parsed, coalesce(p.usable, 0) AS usable,
+       coalesce(k.new_ids, 0) AS new_ids, coalesce(k.known_ids, 0) AS known_ids
+FROM l LEFT JOIN p USING (file_name) LEFT JOIN k USING (file_name)
+"""

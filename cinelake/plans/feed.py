@@ -290,6 +290,27 @@ def totals_to_stats(totals: DataFrame) -> DataFrame:
     )
 
 
+def quality_by_source(feed: DataFrame) -> DataFrame:
+    """Per client source (null is its own group): rows, distinct events, invalid rows,
+    redelivered rows, late rows (over an hour after the event) and clock-ahead rows."""
+    checked = validate_feed(feed)
+    lag_us = F.unix_micros("received_at") - F.unix_micros("event_at")
+    per_event = checked.groupBy("source", "feed_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad"),
+        F.count_if(lag_us > F.lit(3_600_000_000)).alias("late"),
+        F.count_if(F.col("event_at") > F.col("received_at")).alias("ahead"),
+    )
+    return per_event.groupBy("source").agg(
+        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum("bad").cast("long").alias("invalid_rows"),
+        (F.sum("n") - F.count(F.lit(1))).alias("redelivered_rows"),
+        F.sum("late").cast("long").alias("late_rows"),
+        F.sum("ahead").cast("long").alias("ahead_rows"),
+    )
+
+
 # --- jobs over a folder of raw tables -------------------------------------------------
 
 
@@ -406,3 +427,25 @@ INCREMENTAL_MOVIE_STATS_SQL = f"""
 SELECT movie_id, count(*) AS vote_count, avg(rating) AS avg_rating
 FROM ({UPSERT_RATINGS_FROM_FEED_SQL}) GROUP BY movie_id
 """
+
+
+def feed_quality_by_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed data quality per client source."""
+    return quality_by_source(tables.rating_feed(spark, tables_dir))
+
+
+FEED_QUALITY_BY_SOURCE_SQL = """
+WITH v AS (
+  SELECT *, lower(regexp_replace(op, '^\\s+|\\s+$', '', 'g')) AS op_norm FROM rating_feed
+), r AS (
+  SELECT *, op_norm NOT IN ('rate', 'delete') OR op_norm IS NULL OR event_at IS NULL
+            OR (op_norm = 'rate' AND (rating IS NULL OR isnan(rating) OR rating < 0.5 OR rating > 5.0)) AS bad
+  FROM v
+)
+SELECT source, count(*) AS rows, count(DISTINCT feed_id) AS events,
+       count(*) FILTER (WHERE bad) AS invalid_rows,
+       count(*) - count(DISTINCT feed_id) AS redelivered_rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_at) > 3600000000) AS late_rows,
+       count(*) FILTER (WHERE event_at > received_at) AS ahead_rows
+FROM r GROUP BY source
+"""

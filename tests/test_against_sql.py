@@ -67,6 +67,8 @@ CASES = {
     "incremental_movie_stats": (feed.incremental_movie_stats_job, feed.INCREMENTAL_MOVIE_STATS_SQL),
     "catalog_csv_parse": (catalog.catalog_csv_parse_job, catalog.CATALOG_CSV_PARSE_SQL),
     "silver_by_release_decade": (layouts.silver_by_release_decade_job, layouts.SILVER_BY_RELEASE_DECADE_SQL),
+    "catalog_delta_audit": (catalog.catalog_delta_audit_job, catalog.CATALOG_DELTA_AUDIT_SQL),
+    "feed_quality_by_source": (feed.feed_quality_by_source_job, feed.FEED_QUALITY_BY_SOURCE_SQL),
 }
 
 ORDERED = {"sort_multi_key"}
