@@ -257,3 +257,47 @@ SELECT l.file_name, l.lines, l.skipped, l.lines - l.skipped - coalesce(p.parsed,
        coalesce(k.new_ids, 0) AS new_ids, coalesce(k.known_ids, 0) AS known_ids
 FROM l LEFT JOIN p USING (file_name) LEFT JOIN k USING (file_name)
 """
+
+MERGE_CATALOG_DELTAS_SQL = f"""
+WITH parsed AS ({CATALOG_CSV_PARSE_SQL}),
+clean AS (
+  SELECT movie_id, title, genres FROM movies
+  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> ''
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title ASC, genres ASC NULLS LAST) = 1
+),
+last AS (
+  SELECT movie_id, title, genres FROM parsed
+  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> ''
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_name DESC, line_no DESC) = 1
+),
+merged AS (
+  SELECT * FROM clean WHERE movie_id NOT IN (SELECT movie_id FROM last)
+  UNION ALL SELECT * FROM last
+)
+SELECT movie_id, title, genres,
+       TRY_CAST(NULLIF(regexp_extract(title, '\\(([0-9]{{4}})\\)', 1), '') AS INTEGER) AS release_year
+FROM merged
+"""
+
+MOVIE_CATALOG_HISTORY_SQL = f"""
+WITH parsed AS ({CATALOG_CSV_PARSE_SQL}),
+clean AS (
+  SELECT movie_id, title, genres FROM movies
+  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> ''
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title ASC, genres ASC NULLS LAST) = 1
+),
+versions AS (
+  SELECT movie_id, 0 AS f, 0 AS l, '' AS file_name, title, genres, NULL AS valid_from_file FROM clean
+  UNION ALL
+  SELECT movie_id, 1, line_no, file_name, title, genres, file_name FROM parsed
+  WHERE movie_id IS NOT NULL AND title IS NOT NULL AND title <> ''
+),
+numbered AS (
+  SELECT movie_id,
+         CAST(row_number() OVER (PARTITION BY movie_id ORDER BY f, file_name, l) AS INTEGER) AS version,
+         title, genres, valid_from_file,
+         count(*) OVER (PARTITION BY movie_id) AS n
+  FROM versions
+)
+SELECT movie_id, version, title, genres, valid_from_file, version = n AS is_current FROM numbered
+"""

@@ -68,6 +68,8 @@ CASES = {
     "catalog_csv_parse": (catalog.catalog_csv_parse_job, catalog.CATALOG_CSV_PARSE_SQL),
     "silver_by_release_decade": (layouts.silver_by_release_decade_job, layouts.SILVER_BY_RELEASE_DECADE_SQL),
     "catalog_delta_audit": (catalog.catalog_delta_audit_job, catalog.CATALOG_DELTA_AUDIT_SQL),
+    "merge_catalog_deltas": (catalog.merge_catalog_deltas_job, catalog.MERGE_CATALOG_DELTAS_SQL),
+    "movie_catalog_history": (catalog.movie_catalog_history_job, catalog.MOVIE_CATALOG_HISTORY_SQL),
     "feed_quality_by_source": (feed.feed_quality_by_source_job, feed.FEED_QUALITY_BY_SOURCE_SQL),
 }
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cinelake import schemas
@@ -223,3 +225,65 @@ def test_daily_increments_in_two_parts_equal_one_merge(spark, scratch):
     assert report["silver_ratings"] == expect.count()
     merged = catalog.merge_deltas(clean_movies(movies), catalog.parse_catalog_lines(lines)[0])
     assert sorted(medallion.read_silver_movies(spark, scratch).collect()) == sorted(merged.collect())
+
+
+def _parse_line(line: str):
+    """A direct reading of the delta-line rules, for comparison: fields or None when malformed."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        if i < n and line[i] == '"':
+            j, buf = i + 1, []
+            while True:
+                if j >= n:
+                    return None
+                if line[j] == '"':
+                    if j + 1 < n and line[j + 1] == '"':
+                        buf.append('"')
+                        j += 2
+                        continue
+                    j += 1
+                    break
+                buf.append(line[j])
+                j += 1
+            fields.append("".join(buf))
+            if j == n:
+                return fields
+            if line[j] != ",":
+                return None
+            i = j + 1
+        else:
+            k = line.find(",", i)
+            if k == -1:
+                fields.append(line[i:])
+                return fields
+            fields.append(line[i:k])
+            i = k + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delta_parsing_matches_a_direct_reading_of_the_rules(spark, folder):
+    import re
+
+    from support import data_dir
+
+    from cinelake.sources import tables
+
+    raw = tables.catalog_lines(spark, data_dir(folder))
+    expect_rows, expect_bad = set(), set()
+    for r in raw.collect():
+        line = r.line[:-1] if r.line.endswith("\r") else r.line
+        if line == "" or (r.line_no == 1 and line == "movieId,title,genres"):
+            continue
+        fields = _parse_line(line)
+        if fields is None:
+            expect_bad.add((r.file_name, r.line_no))
+            continue
+        fields = (fields + [None, None, None])[:3]
+        vals = [f if f != "" else None for f in fields]
+        mid = int(vals[0]) if vals[0] is not None and re.fullmatch(r"-?[0-9]+", vals[0]) else None
+        if mid is not None and not -(2**63) <= mid < 2**63:
+            mid = None
+        expect_rows.add((r.file_name, r.line_no, mid, vals[1], vals[2]))
+    rows, bad = catalog.parse_catalog_lines(raw)
+    assert {tuple(r) for r in rows.collect()} == expect_rows
+    assert {(r.file_name, r.line_no) for r in bad.collect()} == expect_bad

@@ -147,3 +147,40 @@ def test_batch_job_report_matches_tables_read_back(spark, scratch):
     # a rerun over the same root leaves the same tables
     again = medallion.run_medallion(spark, tables.movies(spark, d), tables.ratings(spark, d), scratch)
     assert {r.table_name: r.row_count for r in again.collect()} == report
+
+
+def test_gold_publish_writes_one_file_per_result(spark, scratch):
+    d = data_dir("sf0.001")
+    ratings = clean_ratings(tables.ratings(spark, d))
+    movies = clean_movies(tables.movies(spark, d))
+    results = medallion.gold_results(ratings, movies)
+    report = {r.name: (r.row_count, r.data_files) for r in medallion.publish(spark, results, scratch).collect()}
+    for name, df in results.items():
+        assert report[name] == (df.count(), 1)
+        assert len(glob.glob(f"{scratch}/{name}/part-*.parquet")) == 1
+        assert sorted(spark.read.parquet(f"{scratch}/{name}").collect()) == sorted(df.collect())
+
+
+def test_layout_comparison_reports_what_each_layout_prunes(spark, scratch):
+    from cinelake.plans import layouts
+
+    d = data_dir("sf0.001")
+    ratings = clean_ratings(tables.ratings(spark, d))
+    movies = clean_movies(tables.movies(spark, d))
+    report = {(r.layout, r.question): r for r in layouts.compare_layouts(spark, ratings, movies, scratch).collect()}
+    rating_dirs = glob.glob(f"{scratch}/by_rating/rating=*")
+    decade_dirs = glob.glob(f"{scratch}/by_decade/release_decade=*")
+    high = report[("by_rating", "high_ratings")]
+    assert high.total_partitions == len(rating_dirs)
+    assert high.selected_partitions == len([p for p in rating_dirs if float(p.split("=")[-1]) >= 4.0])
+    # a filter on another column cannot prune this layout
+    assert report[("by_rating", "nineties")].selected_partitions == len(rating_dirs)
+    nineties = report[("by_release_decade", "nineties")]
+    assert nineties.total_partitions == len(decade_dirs)
+    assert nineties.selected_partitions == (1 if any(p.endswith("=1990") for p in decade_dirs) else 0)
+    for (layout, question), r in report.items():
+        assert 0 <= r.selected_bytes <= r.total_bytes
+        if question == "full_scan":
+            assert r.selected_bytes == r.total_bytes
+    by_decade = {r.release_decade: r.rows for r in layouts.decade_profile(spark, f"{scratch}/by_decade").collect()}
+    assert sum(by_decade.values()) == ratings.count()
