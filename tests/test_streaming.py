@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 
 from support import data_dir, plain_rows
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cinelake import schemas
@@ -188,3 +189,21 @@ def test_native_streaming_aggregations_match_batch(spark, scratch):
                 ahead = sum(1 for r in rs if r.event_at is not None and r.event_at > r.received_at)
                 expect.add((hour, len(rs), late, ahead, max(lags) if lags else None))
             assert got == expect
+
+
+def test_feed_stream_with_a_bounded_dedup_horizon_gives_the_same_table(spark, scratch):
+    d = data_dir("sf0.001")
+    history = clean_ratings(tables.ratings(spark, d))
+    raw_feed = tables.rating_feed(spark, d)
+    silver = f"{scratch}/silver"
+    write_table(history.select(*schemas.SILVER_RATINGS_COLUMNS), silver, partition_by="rating")
+    landing = f"{scratch}/landing"
+    ordered = raw_feed.withColumn("_p", F.ntile(3).over(Window.orderBy("received_at", "feed_id")))
+    for p in range(1, 4):
+        ordered.where(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(landing)
+    source = feed_stream.read_feed_stream(spark, landing, files_per_batch=1)
+    queries = feed_stream.merge_feed_stream(spark, source, silver, f"{scratch}/work", dedup_horizon="1 minute")
+    feed_stream.run_to_end(queries)
+    got = read_table(spark, silver, schemas.SILVER_RATINGS).select(*schemas.CLEAN_RATINGS_COLUMNS)
+    expect = feed_plan.upsert_ratings(history, raw_feed).select(*schemas.CLEAN_RATINGS_COLUMNS)
+    assert plain_rows(got) == plain_rows(expect)
