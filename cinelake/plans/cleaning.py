@@ -58,7 +58,10 @@ def _quarantine(raw: DataFrame, reason, keys: list[str], survivor_rank) -> DataF
     Each valid row gets a row id; the survivor of a key is picked by the same
     preference as cleaning, with the row id as a last tiebreak so that exactly
     one copy of an identical survivor is kept. Both steps are aggregates or
-    joins on unique ids, so no key is ever gathered whole into one task.
+    joins on unique ids, so no key is ever gathered whole into one task. The
+    row ids come from each row's position in its input partition, so ``raw``
+    must be read in a repeatable order, as a table scan is; checkpoint any
+    other input first.
     """
     cols = raw.columns
     tagged = raw.withColumn("reason", reason).withColumn("_rid", F.monotonically_increasing_id())
