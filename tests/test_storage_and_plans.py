@@ -184,3 +184,16 @@ def test_layout_comparison_reports_what_each_layout_prunes(spark, scratch):
             assert r.selected_bytes == r.total_bytes
     by_decade = {r.release_decade: r.rows for r in layouts.decade_profile(spark, f"{scratch}/by_decade").collect()}
     assert sum(by_decade.values()) == ratings.count()
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark):
+    # a third of the rows share one (user, movie) key and one movie
+    rows = [(1, 1, 4.0, i % 7) for i in range(300)] + [(u, u % 50, 3.0, u) for u in range(2, 600)]
+    raw = spark.createDataFrame(rows, schemas.RATINGS)
+    clean = clean_ratings(raw)
+    plan = executed_plan(clean)
+    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(user_id")
+    assert clean.where("user_id = 1 and movie_id = 1").collect()[0].epoch_s == 6
+    stats = analytics.movie_stats(clean)
+    stats_plan = executed_plan(stats)
+    assert "partial_count" in stats_plan and "partial_sum" in stats_plan
