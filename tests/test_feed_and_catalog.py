@@ -140,6 +140,7 @@ def test_incremental_totals_equal_a_full_recount(spark):
 
 
 def test_catalog_lines_parse_and_quarantine(spark):
+    # made-up delta lines for the test, including deliberately malformed ones
     lines = [
         ("d_20260101_s00.csv", 1, "movieId,title,genres"),
         ("d_20260101_s00.csv", 2, '1384,"Northern Tide, The (1968)",Drama'),
@@ -173,6 +174,7 @@ def test_delta_merge_and_history(spark):
     movies = clean_movies(
         spark.createDataFrame([(1, "Old (1990)", "A"), (2, "Keep (1991)", "B")], schemas.MOVIES)
     )
+    # made-up delta lines for the test
     lines = spark.createDataFrame(
         [
             ("d_20260102_s00.csv", 2, "1,Newer (2001),C"),

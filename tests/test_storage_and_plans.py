@@ -43,6 +43,7 @@ def test_csv_round_trip_keeps_quotes_commas_spaces_and_unicode(spark, scratch):
 
 def test_csv_unparsable_numbers_become_null_and_short_rows_pad(spark, scratch):
     path = f"{scratch}/raw.csv"
+    # made-up CSV exports for the test, with deliberately unparsable fields
     with open(path, "w") as f:
         f.write("movieId,title,genres\nzz,Bad id,Z\n7,Short\n6,\"\",Z\n8,\"Extra\",G,more\n")
     got = {(r.movie_id, r.title, r.genres) for r in csv.read_movies_csv(spark, path).collect()}
