@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake import workspace
+
 
 def sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Global order on several keys (a range-partitioned sort)."""
@@ -14,12 +16,23 @@ def sort(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "row_pos") -> DataFrame:
-    """Number rows 1..n in a global order.
+    """Number rows 1..n in a global order, without sending all rows to one task.
 
-    Meant for small results (per-genre statistics): a window without a
-    partition runs in one task, which is the price of one global numbering.
+    The rows are range-partitioned and sorted; each task numbers its own rows,
+    and a task's first position is the number of rows in the tasks before it,
+    taken from a table of per-task counts (one row per task, so it is
+    broadcast). The sorted rows are checkpointed first, so both uses see the
+    same partitions.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    workspace.ensure_checkpoint_dir(df.sparkSession)
+    sorted_rows = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("_part").orderBy(*order)
+    numbered = sorted_rows.withColumn("_n", F.row_number().over(local))
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    placed = numbered.join(F.broadcast(offsets), "_part")
+    return placed.withColumn(name, (F.col("_off") + F.col("_n")).cast("int")).drop("_part", "_n", "_off")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 20) -> DataFrame:

@@ -198,3 +198,14 @@ def test_hot_keys_are_combined_before_the_shuffle(spark):
     stats = analytics.movie_stats(clean)
     stats_plan = executed_plan(stats)
     assert "partial_count" in stats_plan and "partial_sum" in stats_plan
+
+
+def test_global_positions_follow_the_order_across_many_partitions(spark):
+    from cinelake.operators import with_position
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g")).repartition(9)
+    got = with_position(df, [F.col("g").asc(), F.col("k").desc()]).collect()
+    expect = sorted(((r.g, -r.k) for r in df.collect()))
+    by_pos = sorted(got, key=lambda r: r.row_pos)
+    assert [r.row_pos for r in by_pos] == list(range(1, 5001))
+    assert [(r.g, -r.k) for r in by_pos] == expect
