@@ -232,10 +232,8 @@ def replace_touched(
     cols = schemas.SILVER_RATINGS_COLUMNS
     old = old.select(*cols).checkpoint()
     new = new.select(*cols).checkpoint()
-    same = [*KEYS, "rating", "epoch_s"]
-    moved = old.join(new, same, "left_anti").select("rating").union(
-        new.join(old, same, "left_anti").select("rating")
-    )
+    # rows that differ (nulls compare equal): the touched keys only, so both sides are small
+    moved = old.subtract(new).select("rating").union(new.subtract(old).select("rating"))
     # partition values: one per distinct rating, bounded by the table's directory count
     affected = sorted({r.rating for r in moved.distinct().collect()})
     if not affected:
