@@ -14,7 +14,7 @@ or a watermark guess.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -162,23 +162,51 @@ def trending_movies(events: DataFrame, window_hours: int = 24, top: int = 10) ->
     return ranked.select("window_start", "window_end", "trend_rank", "movie_id", "events")
 
 
-def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def user_sessions(events: DataFrame, gap_minutes: int = 30, bucket_hours: int = 24) -> DataFrame:
     """Sessions of each user's events, split by ``gap_minutes`` of inactivity.
 
-    Spark's session windows give exactly this rule: an event joins the open
-    session when it comes less than the gap after the previous one, and a
-    session ends at its last event plus the gap. Result: user, session start,
-    session end, events and rate events.
+    An event joins the open session when it comes less than the gap after the
+    previous one; a session ends at its last event plus the gap. Result: user,
+    session start, session end, events and rate events.
+
+    Two steps keep a very active user from landing whole in one task: sessions
+    are first cut within each (user, ``bucket_hours`` slice of event time), in
+    parallel; then the per-slice sessions of a user, far fewer than events,
+    are chained where one starts less than the gap after the previous one's
+    last event.
     """
-    gap = f"{gap_minutes} minutes"
+    gap_us = gap_minutes * 60 * 1_000_000
     is_rate = F.col("op_norm") == F.lit("rate")
-    per = events.groupBy("user_id", F.session_window("event_at", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("events"), F.count(F.when(is_rate, F.lit(1))).alias("rate_events")
+    t = F.unix_micros("event_at")
+    sliced = events.select(
+        "user_id", "feed_id", "event_at", is_rate.alias("_rate"),
+        F.floor(F.unix_seconds("event_at") / F.lit(bucket_hours * HOUR)).alias("_b"),
+    )
+    in_slice = Window.partitionBy("user_id", "_b").orderBy("event_at", "feed_id")
+    cut = sliced.withColumn(
+        "_new", F.coalesce((t - F.lag(t).over(in_slice) >= F.lit(gap_us)).cast("int"), F.lit(1))
+    ).withColumn("_s", F.sum("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    local = cut.groupBy("user_id", "_b", "_s").agg(
+        F.min("event_at").alias("_start"),
+        F.max("event_at").alias("_last"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("_rate").alias("rate_events"),
+    )
+    per_user = Window.partitionBy("user_id").orderBy("_start")
+    reach = F.max(F.unix_micros("_last")).over(per_user.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap_us)
+    chained = local.withColumn(
+        "_new", F.when(reach.isNull() | (F.unix_micros("_start") >= reach), 1).otherwise(0)
+    ).withColumn("_session", F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = chained.groupBy("user_id", "_session").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_last").alias("_last"),
+        F.sum("events").alias("events"),
+        F.sum("rate_events").alias("rate_events"),
     )
-    return per.select(
+    return merged.select(
         "user_id",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
+        "session_start",
+        (F.col("_last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
         "events",
-        "rate_events",
+        F.col("rate_events").cast("long").alias("rate_events"),
     )

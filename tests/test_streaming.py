@@ -207,3 +207,20 @@ def test_feed_stream_with_a_bounded_dedup_horizon_gives_the_same_table(spark, sc
     got = read_table(spark, silver, schemas.SILVER_RATINGS).select(*schemas.CLEAN_RATINGS_COLUMNS)
     expect = feed_plan.upsert_ratings(history, raw_feed).select(*schemas.CLEAN_RATINGS_COLUMNS)
     assert plain_rows(got) == plain_rows(expect)
+
+
+def test_sessions_spanning_time_slices_are_chained(spark):
+    # made-up events: one user active every 20 minutes across several slices, one session
+    base = dt.datetime(2026, 1, 1, 22, 0, 0)
+    rows = [(i, 1, 1, 3.0, "rate", base + dt.timedelta(minutes=20 * i), base, "web") for i in range(20)]
+    rows += [(100, 1, 1, None, "delete", base + dt.timedelta(hours=30), base, "web")]
+    rows += [(101, 2, 1, 4.0, "rate", base, base, "web"), (102, 2, 1, 4.0, "rate", base + dt.timedelta(minutes=30), base, "web")]
+    events = feed_plan.valid_events(spark.createDataFrame(rows, schemas.RATING_FEED))
+    got = sorted(tuple(r) for r in reports.user_sessions(events, bucket_hours=1).collect())
+    last = base + dt.timedelta(minutes=20 * 19)
+    assert got == [
+        (1, base, last + dt.timedelta(minutes=30), 20, 20),
+        (1, base + dt.timedelta(hours=30), base + dt.timedelta(hours=30, minutes=30), 1, 0),
+        (2, base, base + dt.timedelta(minutes=30), 1, 1),
+        (2, base + dt.timedelta(minutes=30), base + dt.timedelta(minutes=60), 1, 1),
+    ]
