@@ -20,7 +20,7 @@ from cinelake.operators.filters import (
 )
 from cinelake.operators.joins import enrich, explode_tags, fanout, movie_genres
 from cinelake.operators.project import project
-from cinelake.operators.ranking import rank_within, sort, top_k, top_n_per_group, with_position
+from cinelake.operators.ranking import positions, rank_within, sort, top_k, top_n_per_group, with_position
 
 __all__ = [
     "Prefer",
@@ -35,6 +35,7 @@ __all__ = [
     "merge_parts",
     "min_support",
     "movie_genres",
+    "positions",
     "project",
     "rank_within",
     "rating_parts",

@@ -209,3 +209,29 @@ def test_global_positions_follow_the_order_across_many_partitions(spark):
     by_pos = sorted(got, key=lambda r: r.row_pos)
     assert [r.row_pos for r in by_pos] == list(range(1, 5001))
     assert [(r.g, -r.k) for r in by_pos] == expect
+
+
+def test_group_positions_match_row_number_with_a_dominant_group(spark):
+    from pyspark.sql import Window
+
+    from cinelake.operators import rank_within
+
+    # group 0 holds most rows and spans several sorted partitions
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 10 < 7, 0).otherwise(F.col("id") % 10).alias("g"), (F.col("id") * 37 % 1000).alias("v"), "id"
+    ).repartition(7)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {(r.g, r.id): r.rank for r in rank_within(df, "g", order).collect()}
+    expect = {
+        (r.g, r.id): r.rank
+        for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()
+    }
+    assert got == expect
+
+
+def test_group_positions_keep_null_groups(spark):
+    from cinelake.operators import rank_within
+
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 5)], "g string, v int")
+    got = sorted((r.g or "", r.v, r.rank) for r in rank_within(df, "g", [F.col("v").asc()]).collect())
+    assert got == [("", 1, 1), ("", 3, 2), ("a", 2, 1), ("a", 5, 2)]
