@@ -7,12 +7,12 @@ code generation and scales with the number of lines like any other scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import workspace
 from cinelake.functions import release_year
-from cinelake.operators import required
+from cinelake.operators import positions, required
 from cinelake.plans.cleaning import clean_movies
 from cinelake.sources import tables
 from cinelake.sources.parquet import write_table
@@ -105,8 +105,8 @@ def new_versions(history: DataFrame, rows: DataFrame) -> DataFrame:
     its values repeat the previous version.
     """
     latest = history.groupBy("movie_id").agg(F.max("version").alias("_base"))
-    w = Window.partitionBy("movie_id").orderBy("file_name", "line_no")
-    lines = usable_lines(rows).withColumn("_seq", F.row_number().over(w))
+    order = [F.col("file_name").asc(), F.col("line_no").asc()]
+    lines = positions(usable_lines(rows), order, ["movie_id"], "_seq")
     numbered = lines.join(latest, "movie_id", "left")
     return numbered.select(
         "movie_id",
