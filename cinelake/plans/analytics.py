@@ -255,7 +255,8 @@ def explode_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_multi_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Genre statistics in global order, with each row's position."""
     stats = genre_stats(*_clean(spark, tables_dir))
-    return with_position(stats, genre_order()).select("row_pos", "genre", "rating_count", "avg_rating")
+    placed = with_position(stats, genre_order()).select("row_pos", "genre", "rating_count", "avg_rating")
+    return placed.orderBy("row_pos")
 
 
 def row_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
