@@ -7,10 +7,8 @@ from collections import defaultdict
 
 import pytest
 from oracle import diff, duck_rows
-from pyspark.sql import functions as F
 from support import data_dir
 
-from cinelake import schemas
 from cinelake.operators.cooccurrence import co_occurrence
 from cinelake.operators.graph import connected_components
 from cinelake.plans import neighbors
