@@ -8,34 +8,33 @@ from pyspark.sql import functions as F
 from cinelake import workspace
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def _follow(labels: DataFrame, parents: DataFrame) -> DataFrame:
+    """Replace each label that has a parent by it."""
+    step = parents.select(F.col("id").alias("_id"), F.col("label").alias("_label"))
+    return labels.join(step, labels["label"] == step["_id"], "left").select("id", F.coalesce("_label", "label").alias("label"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest vertex id reachable from each vertex.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``. Each
-    round gives every vertex the smallest label among itself and its
-    neighbours, then lets it jump to its label's label, which roughly halves
-    the remaining distance; it stops when no label changes. Labels are
-    checkpointed every round, so lineage stays one round long.
+    round hooks every vertex that still has edges to its smallest neighbour,
+    follows those hooks twice more, and shrinks the edges to ones between
+    labels. It ends when no edge is left, however long the paths are; the graph
+    shrinks from round to round. Every round is checkpointed.
     """
-    spark = vertices.sparkSession
-    workspace.ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("offer")
-        )
-        hooked = labels.join(offers.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = hooked.alias("v").join(
-            hooked.select(F.col("id").alias("_l"), F.col("label").alias("_ll")), F.col("v.label") == F.col("_l"), "left"
-        ).select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    workspace.ensure_checkpoint_dir(vertices.sparkSession)
+    labels = vertices.select("id", F.col("id").alias("label")).distinct()
+    left = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    left = left.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        hooks = both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("near")).select("id", F.least("id", "near").alias("label"))
+        hooks = hooks.checkpoint()
+        parents = _follow(_follow(hooks, hooks), hooks).checkpoint()
+        labels = _follow(labels, parents).checkpoint()
+        ends = parents.select(F.col("id").alias("src"), F.col("label").alias("a"))
+        others = parents.select(F.col("id").alias("dst"), F.col("label").alias("b"))
+        moved = left.join(ends, "src").join(others, "dst").where(F.col("a") != F.col("b"))
+        left = moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct().checkpoint()
     return labels.select("id", F.col("label").alias("component"))

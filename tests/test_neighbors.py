@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import defaultdict
 
 import pytest
@@ -39,6 +40,14 @@ def test_components_are_the_smallest_reachable_id(spark):
     assert got == {2: 2, 5: 2, 9: 2, 7: 7, 8: 7, 3: 3, 11: 3, 12: 3, 13: 3, 14: 3, 20: 20}
 
 
+def test_components_of_a_long_shuffled_path(spark):
+    ids = list(range(1000))
+    random.Random(3).shuffle(ids)
+    edges = spark.createDataFrame(list(itertools.pairwise(ids)), "src long, dst long")
+    vertices = spark.range(1000)
+    assert {r.component for r in connected_components(vertices, edges).collect()} == {0}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_similar_movies_match_sql(spark, folder):
     d = data_dir(folder)
