@@ -178,6 +178,11 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, column: str = "matches")
     return out
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item."""
+    return with_matches(docs, benchmark, "__matches").where(F.size("__matches") == 0).drop("__matches")
+
+
 def decontamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (document, benchmark item) pair of which the document holds the item's text."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")

@@ -97,6 +97,13 @@ def passes(policy: str = "v1", failures: str = "failures") -> Column:
     return F.col(failures).bitwiseAND(F.lit(mask).cast("long")) == 0
 
 
+def accepted(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass a policy, with their own columns, whatever these are called."""
+    names = [f"__{k}" for k in range(len(docs.columns))]
+    ledger = rule_ledger(docs.toDF(*names), names, names[docs.columns.index(text)])
+    return ledger.where(passes(policy)).select(*names).toDF(*docs.columns)
+
+
 def ablation(ledger: DataFrame, policy: str = "v1") -> DataFrame:
     """Per rule of a policy: documents that fail it, and those that it alone rejects.
 
