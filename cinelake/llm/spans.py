@@ -69,11 +69,15 @@ def _prefixes(data: np.ndarray, positions: np.ndarray, values: np.ndarray) -> np
     return out
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """64-bit hash of each span ``data[start:end]``; spans must ascend and not overlap."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, salt: int = 0) -> np.ndarray:
+    """64-bit hash of each span ``data[start:end]``; spans must ascend and not overlap.
+
+    Another ``salt`` gives another, independent hash.
+    """
     if not len(starts):
         return np.empty(0, np.uint64)
-    values = VALUES[LOWER] if lower else VALUES
+    values = mix(VALUES + np.uint64(salt)) if salt else VALUES
+    values = values[LOWER] if lower else values
     both = _prefixes(data, np.column_stack([starts, ends]).ravel(), values)
     sums = both[1::2] - both[::2]
     far = _powers(pow(_INVERSE, PIECE, 1 << 64), len(data) // PIECE + 1)
