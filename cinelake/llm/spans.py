@@ -52,7 +52,7 @@ _FORWARD = _powers(_BASE, PIECE)
 _BACKWARD = _powers(_INVERSE, PIECE)
 
 
-def _prefixes(data: np.ndarray, positions: np.ndarray, values: np.ndarray) -> np.ndarray:
+def prefix_sums(data: np.ndarray, positions: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Prefix sums of ``values[byte] * base**index`` at ascending positions."""
     out = np.empty(len(positions), np.uint64)
     carry, scale, done = 0, 1, 0
@@ -69,6 +69,12 @@ def _prefixes(data: np.ndarray, positions: np.ndarray, values: np.ndarray) -> np
     return out
 
 
+def unpowers(positions: np.ndarray, most: int) -> np.ndarray:
+    """What prefix sums are multiplied by to forget where a span starts."""
+    far = _powers(pow(_INVERSE, PIECE, 1 << 64), most // PIECE + 1)
+    return far[positions // PIECE] * _BACKWARD[positions % PIECE]
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, salt: int = 0) -> np.ndarray:
     """64-bit hash of each span ``data[start:end]``; spans must ascend and not overlap.
 
@@ -78,10 +84,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
         return np.empty(0, np.uint64)
     values = mix(VALUES + np.uint64(salt)) if salt else VALUES
     values = values[LOWER] if lower else values
-    both = _prefixes(data, np.column_stack([starts, ends]).ravel(), values)
+    both = prefix_sums(data, np.column_stack([starts, ends]).ravel(), values)
     sums = both[1::2] - both[::2]
-    far = _powers(pow(_INVERSE, PIECE, 1 << 64), len(data) // PIECE + 1)
-    sums *= far[starts // PIECE] * _BACKWARD[starts % PIECE]
+    sums *= unpowers(starts, len(data))
     return mix(sums + (ends - starts).astype(np.uint64))
 
 
