@@ -4,9 +4,12 @@ A document's set holds its distinct two-word shingles (A-Z lower-cased). One
 permutation spreads the shingles over a circle; a second one, shifted by one
 step for each coordinate, ranks them, so a shingle's ranks in all coordinates
 are neighbours in one table and the signature is a running minimum of slices.
-Documents that agree in one of 32 bands of four coordinates are candidates:
-pairs at similarity 0.8 escape all bands once in 20 million. Links are decided on
-the full sets.
+Documents that agree in one of 64 bands of eight coordinates, and whose sets are
+close enough in size, are candidates: a pair at similarity 0.8 escapes all bands
+eight times in a million, one at 0.85 once in a billion. Candidates whose
+signatures' lowest bits differ in more places than a similarity of 0.8 allows
+(5.5 standard deviations above the mean) are let go; links are decided on the
+full sets.
 
 Equal sets are joined first and then stand as one. Within a bucket of a band,
 documents are compared with few chosen centres, then the still unlinked ones
@@ -29,17 +32,18 @@ from cinelake.llm import spans
 from cinelake.operators.graph import connected_components
 from cinelake.workspace import fresh_dir
 
-COORDINATES, ROWS = 128, 4
+COORDINATES, ROWS = 512, 8
 CIRCLE_BITS = 22
 PERCENT = 80
+MOST_BITS = 88
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @lru_cache(maxsize=1)
 def _ranks() -> np.ndarray:
-    """Row i holds the ranks of place i on the circle under every shift."""
+    """Item i holds the ranks of place i on the circle under every shift, as one block of bytes."""
     order = np.random.Generator(np.random.PCG64(7)).permutation(1 << CIRCLE_BITS).astype(np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[: COORDINATES - 1]]), COORDINATES)
+    return np.ndarray(len(order), f"V{4 * COORDINATES}", np.concatenate([order, order[: COORDINATES - 1]]), strides=(4,))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,23 +70,27 @@ def _signatures(data: np.ndarray, offsets: np.ndarray) -> list:
     text = np.repeat(np.arange(n), sizes)
     ranks = _ranks()
     lowest = np.full((n, COORDINATES), 1 << CIRCLE_BITS, np.uint32)
-    for at in range(0, len(hashes), 4096):
-        own = text[at : at + 4096]
-        starts = np.flatnonzero(np.diff(own, prepend=-1))
-        least = np.minimum.reduceat(ranks[(hashes[at : at + 4096] >> np.uint64(64 - CIRCLE_BITS)).astype(np.int64)], starts, axis=0)
-        lowest[own[starts]] = np.minimum(lowest[own[starts]], least)
+    for at in range(0, len(hashes), 1024):
+        own = text[at : at + 1024]
+        places = (hashes[at : at + 1024] >> np.uint64(64 - CIRCLE_BITS)).astype(np.int64)
+        block = ranks[places].view(np.uint32).reshape(-1, COORDINATES)
+        starts = np.flatnonzero(np.diff(own, prepend=-1)).tolist()
+        for a, b in zip(starts, [*starts[1:], len(own)], strict=True):
+            np.minimum(lowest[own[a]], block[a:b].min(axis=0), out=lowest[own[a]])
     bands = np.zeros((n, COORDINATES // ROWS), np.uint64)
     for k in range(ROWS):
         bands = spans.mix(bands * _BASE + lowest[:, k::ROWS].astype(np.uint64) + np.uint64(1))
     sums = [np.concatenate([[np.uint64(0)], np.cumsum(spans.mix(hashes ^ salt), dtype=np.uint64)]) for salt in (np.uint64(0), _BASE)]
     a, b = (x[edges[1:]] - x[edges[:-1]] for x in sums)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands.shape[1]), pa.array(bands.view(np.int64).ravel()))
-    return [sizes, a.view(np.int64), b.view(np.int64), lists]
+    bits = np.packbits(lowest & 1, axis=1).view(np.int64)
+    sketches = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bits.shape[1]), pa.array(bits.ravel()))
+    return [sizes, a.view(np.int64), b.view(np.int64), lists, sketches]
 
 
 _FIELDS = [
     T.StructField("n_shingles", T.LongType()), T.StructField("set_a", T.LongType()), T.StructField("set_b", T.LongType()),
-    T.StructField("bands", T.ArrayType(T.LongType())),
+    T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.LongType())),
 ]
 
 
@@ -107,12 +115,12 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str) -> DataFrame:
-    """Components (id, component) of the similarity links among bucket members (bucket, node)."""
+    """Components (id, component) of the similarity links among bucket members (bucket, node, size, sketch)."""
     links = tested = spark.createDataFrame([], "src long, dst long")
     components = spark.createDataFrame([], "id long, component long")
     turn, centres = 0, 1
     while True:
-        named = members.join(components.withColumnRenamed("id", "node"), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("label"))
+        named = members.join(components.withColumnRenamed("id", "node"), "node", "left").select("bucket", "node", "size", "sketch", F.coalesce("component", "node").alias("label"))
         open_ = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         named = named.join(open_.select("bucket"), "bucket")
         named.write.parquet(f"{path}/members-{turn}")
@@ -120,16 +128,18 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
         if named.isEmpty():
             return components
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node"))
-        chosen = named.withColumn("place", place).where(F.col("place") <= centres).select("bucket", F.col("node").alias("centre"), F.col("label").alias("centre_label"))
-        pairs = named.join(chosen, "bucket").where("label != centre_label").select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst"))
+        chosen = named.withColumn("place", place).where(F.col("place") <= centres).select("bucket", F.col("node").alias("centre"), F.col("label").alias("centre_label"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch"))
+        close = 100 * F.least("size", "centre_size") >= PERCENT * F.greatest("size", "centre_size")
+        apart = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("centre_sketch")[k])) for k in range(COORDINATES // 64))
+        pairs = named.join(chosen, "bucket").where((F.col("label") != F.col("centre_label")) & close & (apart <= MOST_BITS)).select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst"))
         pairs.distinct().join(tested, ["src", "dst"], "left_anti").write.parquet(f"{path}/pairs-{turn}")
         pairs = spark.read.parquet(f"{path}/pairs-{turn}")
         _similar(pairs, texts).write.parquet(f"{path}/links-{turn}")
         tested, links = tested.union(pairs), links.union(spark.read.parquet(f"{path}/links-{turn}"))
         ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
         components = connected_components(ends, links)
-        members = named.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node")
-        turn, centres = turn + 1, centres * 4
+        members = named.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node", "size", "sketch")
+        turn, centres = turn + 1, centres * 16
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -150,12 +160,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed.withColumn("node", node).write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
 
-    sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min(F.struct("node", "text_hash", "bands")).alias("first"))
+    first = F.min(F.struct("node", "text_hash", F.col("n_shingles").alias("size"), "bands", "sketch")).alias("first")
+    sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(first)
     sets.select("set_a", "set_b", "first.*").write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    rows = sets.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("bucket"))
+    rows = sets.select("node", "size", F.posexplode("bands").alias("band", "value")).select("node", "size", F.xxhash64("band", "value").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    rows.join(shared, "bucket").select("bucket", "node").write.parquet(f"{path}/buckets")
+    rows.join(shared, "bucket").join(sets.select("node", "sketch"), "node").select("bucket", "node", "size", "sketch").write.parquet(f"{path}/buckets")
     members = spark.read.parquet(f"{path}/buckets")
 
     wanted = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_hash")

@@ -40,7 +40,7 @@ SEEK_TABLE = 0x184D2A5E
 SEEK_MAGIC = 0x8F92EAB1
 #: Pieces and ids that an encoder remembers; when the ids are full, it starts afresh.
 _SLOTS = 1 << 21
-_POOL = 1 << 24
+_POOL = 1 << 23
 
 
 def _one_of(*ranges: tuple[int, int]) -> np.ndarray:
