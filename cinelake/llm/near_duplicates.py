@@ -36,6 +36,8 @@ COORDINATES, ROWS = 512, 8
 CIRCLE_BITS = 22
 PERCENT = 80
 MOST_BITS = 88
+#: Rows without an id are numbered from here, by their sets, so that copies share a number.
+STAND_IN = 1 << 62
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -147,16 +149,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest document id reachable over links. Texts
     without words have an empty set and stand alone. Rows without an id link
-    like others and get a negative stand-in as ``component_id`` if none of the
-    group has an id. Rows that share an id and a text get the same answer; if
+    like others; a group in which no row has one gets a number of at least
+    ``STAND_IN`` as ``component_id``. Rows that share an id and a text get the same answer; if
     they share just the id, each is judged by its own text.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "near-duplicates")
     keyed = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     signed = spans.map_texts(keyed.withColumn("text_hash", F.xxhash64("text")), _signatures, _FIELDS, ["doc_id", "text_hash"])
-    # an id for rows without one; its lowest bits come from the set, so that copies share it
-    node = F.coalesce("doc_id", F.col("set_a").bitwiseOR(F.lit(-(1 << 62)).cast("long")))
+    stand_in = F.col("set_a").bitwiseAND(F.lit(STAND_IN - 1).cast("long")).bitwiseOR(F.lit(STAND_IN).cast("long"))
+    node = F.coalesce("doc_id", stand_in)
     signed.withColumn("node", node).write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
 
@@ -172,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     wanted = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_hash")
     source = keyed.withColumn("text_hash", F.xxhash64("text"))
     with_ids = source.where("doc_id IS NOT NULL").join(wanted, (F.col("doc_id") == F.col("node")) & (source["text_hash"] == wanted["text_hash"]))
-    without = source.where("doc_id IS NULL").join(wanted.where("node < 0"), "text_hash")
+    without = source.where("doc_id IS NULL").join(wanted.where(F.col("node") >= STAND_IN), "text_hash")
     with_ids.select("node", "text").union(without.select("node", "text")).dropDuplicates(["node"]).write.parquet(f"{path}/texts")
     components = _links(spark, members, spark.read.parquet(f"{path}/texts"), path)
 
