@@ -7,7 +7,6 @@ from cinelake.functions.columns import (
     is_valid_rating,
     release_year,
     rating_units,
-    rounded,
     rounded_mean,
     split_tags,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "is_valid_rating",
     "release_year",
     "rating_units",
-    "rounded",
     "rounded_mean",
     "split_tags",
 ]

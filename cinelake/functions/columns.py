@@ -64,11 +64,6 @@ def rounded_mean(units_sum: str, count: str, scale: int = 2) -> Column:
     return (F.expr(f"{num} div {den}") / F.lit(10**scale)).cast("double")
 
 
-def rounded(value: Column | str, scale: int = 2) -> Column:
-    """Half-up rounding of a double to ``scale`` decimals (Spark's decimal-string rule)."""
-    return F.round(_col(value), scale)
-
-
 def decade_of(year: Column | str) -> Column:
     """Year minus its remainder modulo 10; null stays null."""
     y = _col(year)

@@ -6,7 +6,6 @@ from cinelake.operators.aggregates import (
     finish_parts,
     merge_parts,
     rating_parts,
-    rating_stats,
     rating_stats_parts,
 )
 from cinelake.operators.dedup import Prefer, dedup
@@ -39,7 +38,6 @@ __all__ = [
     "project",
     "rank_within",
     "rating_parts",
-    "rating_stats",
     "rating_stats_parts",
     "require",
     "required",

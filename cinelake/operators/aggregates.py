@@ -57,13 +57,6 @@ def finish_parts(
     return parts.select(*keys, F.col("n").alias(count_name), mean.alias(mean_name))
 
 
-def rating_stats(df: DataFrame, by: str | Sequence[str] = "movie_id", value: str = "rating") -> DataFrame:
-    """Per group: ``vote_count`` (non-null values) and the unrounded mean ``avg_rating``."""
-    return df.groupBy(by).agg(
-        F.count(value).alias("vote_count"), F.avg(value).alias("avg_rating")
-    )
-
-
 def rating_stats_parts(df: DataFrame, by: str | Sequence[str] = "movie_id", value: str = "rating") -> DataFrame:
     """Per group: the mergeable parts of :func:`rating_parts`."""
     return df.groupBy(by).agg(*rating_parts(value))

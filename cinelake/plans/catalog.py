@@ -19,10 +19,11 @@ from cinelake.sources.parquet import write_table
 
 HEADER = "movieId,title,genres"
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted run without commas.
-QUOTED = r'"(?:[^"]|"")*"'
-UNQUOTED = r'[^,"][^,]*'
+# Possessive repeats keep the matcher's stack flat however long a field is.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+UNQUOTED = r'[^,"][^,]*+'
 FIELD = f"(?:{QUOTED}|{UNQUOTED}|)"
-WELL_FORMED = f"^{FIELD}(?:,{FIELD})*$"
+WELL_FORMED = f"^{FIELD}(?:,{FIELD})*+$"
 # Each match takes one field and the comma after it (a trailing empty match at the end is harmless).
 FIELDS = f"({QUOTED}|{UNQUOTED}|)(?:,|$)"
 INTEGER = r"^-?[0-9]+$"

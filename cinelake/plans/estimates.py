@@ -79,11 +79,13 @@ def sampled_genre_stats(
 ) -> DataFrame:
     """Genre statistics estimated from a Bernoulli sample of ratings.
 
-    Each rating is kept independently with probability ``fraction`` (the same
-    seed over the same input keeps the same ratings); counts are scaled up by
-    ``1 / fraction``, means are the sample means.
+    A rating is kept when a hash of the seed and its key falls under
+    ``fraction``, so the same seed keeps the same ratings however the input is
+    laid out. Counts are scaled up by ``1 / fraction``, means are the sample means.
     """
-    kept = ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 30
+    draw = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id"), F.lit(steps))
+    kept = ratings.where(draw < F.lit(int(fraction * steps)))
     per_movie = kept.groupBy("movie_id").agg(*rating_parts())
     per_genre = fanout(per_movie, movie_genres(movies)).groupBy("genre").agg(*merge_parts())
     stats = finish_parts(per_genre, "pairs", "est_avg")

@@ -288,7 +288,7 @@ def csv_scan_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw catalog exported as CSV and read back under the declared schema."""
     path = workspace.fresh_dir(spark, "csv") + "/movies"
     csv.write_movies_csv(tables.movies(spark, tables_dir), path)
-    return csv.read_movies_csv(spark, path)
+    return csv.read_movies_csv(spark, path, multi_line=True)
 
 
 def csv_scan_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Reading binds fields by position to the declared schema (the header names are
 skipped, not matched), turns unparsable numbers into nulls instead of failing
 (``PERMISSIVE``), and escapes a quote by doubling it, as the catalog exports do.
 Files stay splittable: records spanning several lines need ``multi_line=True``,
-which reads each file in one task.
+which reads each file in one task; written files are therefore kept short.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from cinelake import schemas
 
+RECORDS_PER_FILE = 1_000_000
+
 
 def read_csv(
     spark: SparkSession,
@@ -25,8 +27,9 @@ def read_csv(
     multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV under ``schema``; empty fields (quoted or not) read as null."""
+    reader = spark.read.option("lineSep", "\n") if multi_line else spark.read
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", header)
         .option("sep", sep)
         .option("quote", '"')
@@ -55,6 +58,7 @@ def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None, s
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
+        .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -73,9 +72,3 @@ def publish_single_file(df: DataFrame, path: str) -> None:
     produced without another shuffle.
     """
     df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
-
-def data_files(spark: SparkSession, path: str) -> DataFrame:
-    """Data files of a Parquet table that hold rows: (file_path, file_size, rows)."""
-    meta = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size")
-    return meta.groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("rows"))

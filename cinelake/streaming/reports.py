@@ -64,15 +64,15 @@ def running_movie_stats(feed_stream: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(feed_stream: DataFrame, watermark: str = "1 day") -> DataFrame:
+def late_arrivals(feed_stream: DataFrame) -> DataFrame:
     """Streaming per-hour-of-arrival counts: rows, late rows, clock-ahead rows, largest lag.
 
-    Every row counts (repeats and invalid rows included). The feed arrives in
-    ``received_at`` order, so a watermark on it closes finished hours and
-    bounds the state.
+    Every row counts, repeats, invalid rows and files that arrive days late
+    included. There is no watermark, which would drop such rows: the state is
+    one row of four numbers an hour.
     """
     lag_us = F.unix_micros("received_at") - F.unix_micros("event_at")
-    rows = feed_stream.withWatermark("received_at", watermark).select(
+    rows = feed_stream.select(
         F.window("received_at", "1 hour").alias("w"),
         "event_at",
         "received_at",

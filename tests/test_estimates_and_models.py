@@ -151,3 +151,22 @@ def test_recommendations_are_unrated_catalog_movies_in_score_order(spark):
         assert [x[0] for x in recs_u] == list(range(1, len(recs_u) + 1))
         assert len(recs_u) == 10 and len({x[2] for x in recs_u}) == 10
         assert all(a[1] >= b[1] for a, b in zip(recs_u, recs_u[1:]))
+
+
+def test_biases_of_a_dense_table_solve_the_normal_equations(spark):
+    users, movies = 60, 500
+    r = 3 + np.sin(np.arange(users))[:, None] + np.cos(np.arange(movies))[None, :]
+    rows = [(u, m, float(r[u, m])) for u in range(users) for m in range(movies)]
+    found = {(x.entity, x.id): x.bias for x in models.baseline_biases(spark.createDataFrame(rows, "user_id long, movie_id long, rating double")).collect()}
+    left = np.block([[np.eye(users) * (movies + 10), np.ones((users, movies))], [np.ones((movies, users)), np.eye(movies) * (users + 10)]])
+    right = np.concatenate([(r - r.mean()).sum(axis=1), (r - r.mean()).sum(axis=0)])
+    exact = np.linalg.solve(left, right)
+    assert all(abs(found["user", u] - exact[u]) < 1e-3 for u in range(users))
+    assert all(abs(found["movie", m] - exact[users + m]) < 1e-3 for m in range(movies))
+
+
+def test_recommendations_accept_every_id_and_fill_short_lists(spark):
+    ratings = spark.createDataFrame([(u, m, float((u + m) % 5 + 1)) for u in (-7, 3, 1 << 40) for m in (-1, 2, 5, 1 << 35, (1 << 35) + 1)], "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(m,) for m in (-1, 2, 5, 900, 901, 902)], "movie_id long")
+    found = models.recommend_unrated(ratings, movies, top=2).collect()
+    assert sorted((r.user_id, r.rec_rank, r.movie_id) for r in found) == [(u, k, 899 + k) for u in (-7, 3, 1 << 40) for k in (1, 2)]

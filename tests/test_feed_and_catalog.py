@@ -289,3 +289,10 @@ def test_delta_parsing_matches_a_direct_reading_of_the_rules(spark, folder):
     rows, bad = catalog.parse_catalog_lines(raw)
     assert {tuple(r) for r in rows.collect()} == expect_rows
     assert {(r.file_name, r.line_no) for r in bad.collect()} == expect_bad
+
+
+def test_very_long_quoted_titles_parse_and_unclosed_ones_do_not(spark):
+    lines = [("1," + '"' + "a" * 100_000 + '"' + ",x"), "2," + '"' + '""' * 10_000 + '"' + ",x", '3,"' + "a" * 100_000]
+    rows, bad = catalog.parse_catalog_lines(spark.createDataFrame([("f", k + 2, x) for k, x in enumerate(lines)], "file_name string, line_no long, line string"))
+    assert {r.movie_id: len(r.title) for r in rows.collect()} == {1: 100_000, 2: 10_000}
+    assert [r.line_no for r in bad.collect()] == [4]

@@ -235,3 +235,12 @@ def test_group_positions_keep_null_groups(spark):
     df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 5)], "g string, v int")
     got = sorted((r.g or "", r.v, r.rank) for r in rank_within(df, "g", [F.col("v").asc()]).collect())
     assert got == [("", 1, 1), ("", 3, 2), ("a", 2, 1), ("a", 5, 2)]
+
+
+def test_titles_with_line_breaks_survive_csv(spark, scratch):
+    from cinelake.sources import csv
+
+    titles = ["a, b", 'say "x"', "one\ntwo", "one\rtwo", "one\r\ntwo", " edge "]
+    movies = spark.createDataFrame([(k, t, "g") for k, t in enumerate(titles)], "movie_id long, title string, genres string")
+    csv.write_movies_csv(movies, f"{scratch}/csv")
+    assert [r.title for r in csv.read_movies_csv(spark, f"{scratch}/csv", multi_line=True).orderBy("movie_id").collect()] == titles
