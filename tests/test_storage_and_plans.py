@@ -238,8 +238,6 @@ def test_group_positions_keep_null_groups(spark):
 
 
 def test_titles_with_line_breaks_survive_csv(spark, scratch):
-    from cinelake.sources import csv
-
     titles = ["a, b", 'say "x"', "one\ntwo", "one\rtwo", "one\r\ntwo", " edge "]
     movies = spark.createDataFrame([(k, t, "g") for k, t in enumerate(titles)], "movie_id long, title string, genres string")
     csv.write_movies_csv(movies, f"{scratch}/csv")
