@@ -12,10 +12,16 @@ signatures' lowest bits differ in more places than a similarity of 0.8 allows
 full sets.
 
 Equal sets are joined first and then stand as one. Within a bucket of a band,
-documents are compared with few chosen centres, then the still unlinked ones
+documents are compared with one chosen centre, then the still unlinked ones
 with more centres each round, until a bucket is one component or every pair of
 it that could add a link was compared. So large groups of copies cost a
 comparison a member, and no link that matters is left out.
+
+Buckets that are still crowded after the first round mostly hold documents that
+share one long passage but aren't similar enough. Their members are dealt anew,
+by their rarest shingles: two sets at similarity 0.8 always share one among the
+rarest ninth of the smaller set and the rarest fifth of the larger one, and
+texts that have only a common passage in common don't.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ COORDINATES, ROWS = 512, 8
 CIRCLE_BITS = 22
 PERCENT = 80
 MOST_BITS = 88
+#: A bucket with more members than this after its first round is dealt anew by rare shingles.
+CROWD = 16
 #: Rows without an id are numbered from here, by their sets, so that copies share a number.
 STAND_IN = 1 << 62
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -116,21 +124,55 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "src long, dst long")
 
 
+def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """The documents of ``crowd`` (node, size, sketch) in one bucket for each of their rarest shingles.
+
+    Any order of shingles that is the same for all documents finds all links;
+    counting how many documents of the crowd hold each makes the buckets small.
+    Only ``leads``, rows within the rarest ninth of a set, need comparing with the others.
+    """
+
+    def sets(data: np.ndarray, offsets: np.ndarray) -> list:
+        hashes, edges = shingle_sets(data, offsets)
+        return [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64)))]
+
+    field = T.StructField("items", T.ArrayType(T.LongType()))
+    held = spans.map_texts(texts.join(crowd.select("node"), "node", "left_semi"), sets, [field], ["node"])
+    held.select("node", F.size("items").alias("size"), F.explode("items").alias("bucket")).write.parquet(f"{path}/crowd-shingles")
+    held = crowd.sparkSession.read.parquet(f"{path}/crowd-shingles")
+    common = held.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("n", F.lit(1)), "bucket"))
+    placed = held.join(common, "bucket", "left").withColumn("place", place).where(F.col("n").isNotNull() & (F.col("place") <= F.floor(F.col("size") / 5) + 1))
+    placed.select("bucket", "node", (F.col("place") <= F.floor(F.col("size") / 9) + 1).alias("leads")).write.parquet(f"{path}/crowd-places")
+    placed = crowd.sparkSession.read.parquet(f"{path}/crowd-places")
+    useful = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.max("leads").alias("led")).where("n > 1 AND led").select("bucket")
+    return placed.join(useful, "bucket").join(crowd, "node").select("bucket", "node", "size", "sketch", "leads")
+
+
 def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str) -> DataFrame:
     """Components (id, component) of the similarity links among bucket members (bucket, node, size, sketch)."""
+    columns = ["bucket", "node", "size", "sketch", "leads"]
     links = tested = spark.createDataFrame([], "src long, dst long")
     components = spark.createDataFrame([], "id long, component long")
-    turn, centres = 0, 1
+    members = members.withColumn("leads", F.lit(True))
+    turn, centres, crowd = 0, 1, None
     while True:
-        named = members.join(components.withColumnRenamed("id", "node"), "node", "left").select("bucket", "node", "size", "sketch", F.coalesce("component", "node").alias("label"))
-        open_ = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        named = named.join(open_.select("bucket"), "bucket")
+        named = members.join(components.withColumnRenamed("id", "node"), "node", "left").select(*columns, F.coalesce("component", "node").alias("label"))
+        open_ = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("leads").alias("led"), F.count("*").alias("filled"))
+        named = named.join(open_.where("low < high AND led").select("bucket", "filled"), "bucket")
         named.write.parquet(f"{path}/members-{turn}")
         named = spark.read.parquet(f"{path}/members-{turn}")
+        if turn == 1:
+            crowd = named.where(F.col("filled") > CROWD).select("node", "size", "sketch").dropDuplicates(["node"])
+            named = named.where(F.col("filled") <= CROWD)
         if named.isEmpty():
-            return components
+            if crowd is None or crowd.isEmpty():
+                return components
+            members, crowd = _by_rare_shingles(crowd, texts, path), None
+            turn, centres = turn + 1, 1
+            continue
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node"))
-        chosen = named.withColumn("place", place).where(F.col("place") <= centres).select("bucket", F.col("node").alias("centre"), F.col("label").alias("centre_label"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch"))
+        chosen = named.where("leads").withColumn("place", place).where(F.col("place") <= centres).select("bucket", F.col("node").alias("centre"), F.col("label").alias("centre_label"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch"))
         close = 100 * F.least("size", "centre_size") >= PERCENT * F.greatest("size", "centre_size")
         apart = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("centre_sketch")[k])) for k in range(COORDINATES // 64))
         pairs = named.join(chosen, "bucket").where((F.col("label") != F.col("centre_label")) & close & (apart <= MOST_BITS)).select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst"))
@@ -140,7 +182,7 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
         tested, links = tested.union(pairs), links.union(spark.read.parquet(f"{path}/links-{turn}"))
         ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
         components = connected_components(ends, links)
-        members = named.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").select("bucket", "node", "size", "sketch")
+        members = named.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").select(*columns)
         turn, centres = turn + 1, centres * 16
 
 

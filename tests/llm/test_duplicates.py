@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -29,6 +30,15 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert len(found) == documents(spark).count()
 
 
+def test_documents_that_share_a_long_passage_are_linked_only_if_similar(spark):
+    pick = random.Random(8)  # texts made up for the test
+    passage = " ".join(f"w{k}" for k in range(80))
+    texts = {k: passage + "".join(f" own{k}x{j}" for j in range(pick.randint(5, 20))) for k in range(120)}
+    texts |= {200 + k: texts[k] + " tail" for k in range(0, 120, 7)}
+    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     kept = [r.doc_id for r in drop_near_duplicates(documents(spark)).collect() if r.doc_id is not None]
     assert sorted(kept) == sorted({c for _, c in groups(unique_documents()).values()})
