@@ -30,7 +30,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,12 +124,17 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "src long, dst long")
 
 
+def _leads() -> Column:
+    """Whether a bucket's shingle is in the rarest ninth of the set; a link has such a shingle in its smaller set."""
+    return F.col("place") <= F.floor(F.col("size") / 9) + 1
+
+
 def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, path: str) -> DataFrame:
     """The documents of ``crowd`` (node, size, sketch) in one bucket for each of their rarest shingles.
 
     Any order of shingles that is the same for all documents finds all links;
     counting how many documents of the crowd hold each makes the buckets small.
-    Only ``leads``, rows within the rarest ninth of a set, need comparing with the others.
+    ``place`` is the shingle's place in that order within its document.
     """
 
     def sets(data: np.ndarray, offsets: np.ndarray) -> list:
@@ -143,22 +148,22 @@ def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, path: str) -> DataFram
     common = held.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("n", F.lit(1)), "bucket"))
     placed = held.join(common, "bucket", "left").withColumn("place", place).where(F.col("n").isNotNull() & (F.col("place") <= F.floor(F.col("size") / 5) + 1))
-    placed.select("bucket", "node", (F.col("place") <= F.floor(F.col("size") / 9) + 1).alias("leads")).write.parquet(f"{path}/crowd-places")
+    placed.select("bucket", "node", "place", _leads().alias("leads")).write.parquet(f"{path}/crowd-places")
     placed = crowd.sparkSession.read.parquet(f"{path}/crowd-places")
     useful = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.max("leads").alias("led")).where("n > 1 AND led").select("bucket")
-    return placed.join(useful, "bucket").join(crowd, "node").select("bucket", "node", "size", "sketch", "leads")
+    return placed.join(useful, "bucket").join(crowd, "node").select("bucket", "node", "size", "sketch", "place")
 
 
 def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str) -> DataFrame:
     """Components (id, component) of the similarity links among bucket members (bucket, node, size, sketch)."""
-    columns = ["bucket", "node", "size", "sketch", "leads"]
+    columns = ["bucket", "node", "size", "sketch", "place"]
     links = tested = spark.createDataFrame([], "src long, dst long")
     components = spark.createDataFrame([], "id long, component long")
-    members = members.withColumn("leads", F.lit(True))
+    members = members.withColumn("place", F.lit(0))
     turn, centres, crowd = 0, 1, None
     while True:
         named = members.join(components.withColumnRenamed("id", "node"), "node", "left").select(*columns, F.coalesce("component", "node").alias("label"))
-        open_ = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max("leads").alias("led"), F.count("*").alias("filled"))
+        open_ = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.max(_leads()).alias("led"), F.count("*").alias("filled"))
         named = named.join(open_.where("low < high AND led").select("bucket", "filled"), "bucket")
         named.write.parquet(f"{path}/members-{turn}")
         named = spark.read.parquet(f"{path}/members-{turn}")
@@ -172,8 +177,11 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
             turn, centres = turn + 1, 1
             continue
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node"))
-        chosen = named.where("leads").withColumn("place", place).where(F.col("place") <= centres).select("bucket", F.col("node").alias("centre"), F.col("label").alias("centre_label"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch"))
+        chosen = named.where(_leads()).withColumn("turn", place).where(F.col("turn") <= centres).select("bucket", F.col("place").alias("centre_place"), F.col("node").alias("centre"), F.col("label").alias("centre_label"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch"))
         close = 100 * F.least("size", "centre_size") >= PERCENT * F.greatest("size", "centre_size")
+        # a pair is met first at the rarest shingle it shares: only what follows there can be shared too
+        most = 1 + F.least(F.col("size") - F.col("place"), F.col("centre_size") - F.col("centre_place"))
+        close &= (100 + PERCENT) * most >= PERCENT * (F.col("size") + F.col("centre_size"))
         apart = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("centre_sketch")[k])) for k in range(COORDINATES // 64))
         pairs = named.join(chosen, "bucket").where((F.col("label") != F.col("centre_label")) & close & (apart <= MOST_BITS)).select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst"))
         pairs.distinct().join(tested, ["src", "dst"], "left_anti").write.parquet(f"{path}/pairs-{turn}")

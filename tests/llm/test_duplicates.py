@@ -35,6 +35,10 @@ def test_documents_that_share_a_long_passage_are_linked_only_if_similar(spark):
     passage = " ".join(f"w{k}" for k in range(80))
     texts = {k: passage + "".join(f" own{k}x{j}" for j in range(pick.randint(5, 20))) for k in range(120)}
     texts |= {200 + k: texts[k] + " tail" for k in range(0, 120, 7)}
+    base = [f"b{k}" for k in range(150)]
+    for k in range(300, 380):
+        edits = set(pick.sample(range(150), pick.randint(1, 14)))
+        texts[k] = " ".join(f"e{k}x{j}" if j in edits else word for j, word in enumerate(base))
     found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(texts)
 
