@@ -98,85 +98,67 @@ def _candidates(history: DataFrame, events: DataFrame) -> DataFrame:
     return hist.unionByName(ev)
 
 
-TOMBSTONES = T.StructType(
+#: The events that have won so far, kept beside Silver: its rows hold whole seconds and no feed id.
+WINNING_EVENTS = T.StructType(
     [
         T.StructField("user_id", T.LongType(), True),
         T.StructField("movie_id", T.LongType(), True),
-        T.StructField("deleted_at", T.TimestampType(), True),
+        T.StructField("event_at", T.TimestampType(), True),
         T.StructField("feed_id", T.LongType(), True),
+        T.StructField("op_norm", T.StringType(), True),
+        T.StructField("rating", T.DoubleType(), True),
     ]
 )
 
 
-def _winners(history: DataFrame, events: DataFrame, tombstones: DataFrame | None = None) -> DataFrame:
-    cand = _candidates(history, events)
-    if tombstones is not None:
-        cand = cand.unionByName(
-            tombstones.select(
-                *KEYS,
-                F.col("deleted_at").alias("_t"),
-                F.lit(1).alias("_is_event"),
-                F.col("feed_id").alias("_feed_id"),
-                F.lit(False).alias("_keep"),
-                F.lit(None).cast("double").alias("rating"),
-                F.lit(None).cast("long").alias("epoch_s"),
-                F.lit(None).cast("timestamp").alias("rated_at"),
-            )
-        )
-    return cand.groupBy(*KEYS).agg(
+def _winners(history: DataFrame, events: DataFrame) -> DataFrame:
+    return _candidates(history, events).groupBy(*KEYS).agg(
         F.max(F.struct("_t", "_is_event", "_feed_id", "_keep", "rating", "epoch_s", "rated_at")).alias("w")
     )
 
 
+def _rows(winners: DataFrame) -> DataFrame:
+    return winners.where(F.col("w._keep")).select(
+        *KEYS, F.col("w.rating").alias("rating"), F.col("w.epoch_s").alias("epoch_s"), F.col("w.rated_at").alias("rated_at")
+    )
+
+
 def resolve_changes(history: DataFrame, events: DataFrame) -> DataFrame:
     """Winner per (user, movie) among history rows and events, as clean rating rows.
 
     One aggregate (max over a struct of the ordering fields and the row), so
     a hot key is reduced before the shuffle. Winning deletes give no row.
     """
-    win = _winners(history, events)
-    return win.where(F.col("w._keep")).select(
-        *KEYS, F.col("w.rating").alias("rating"), F.col("w.epoch_s").alias("epoch_s"), F.col("w.rated_at").alias("rated_at")
-    )
+    return _rows(_winners(history, events))
 
 
-def resolve_with_tombstones(
-    history: DataFrame, events: DataFrame, tombstones: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Like :func:`resolve_changes`, remembering winning deletes across increments.
+def resolve_increment(spark: SparkSession, history: DataFrame, events: DataFrame, log_path: str) -> DataFrame:
+    """Like :func:`resolve_changes`, for events that arrive in several increments.
 
-    A delete that wins leaves a tombstone (key, event time, feed id). When
-    events arrive in several increments, a late event older than an earlier
-    increment's delete meets the tombstone and loses, exactly as it would
-    have lost had both arrived together. Returns (rows, tombstones) for the
-    touched keys, computed once and checkpointed: the caller is about to
-    replace the tables they were read from.
+    The log at ``log_path`` (made by :func:`create_event_log`) remembers every
+    event that won, with its exact time and feed id, deletes included. Events
+    of a later increment meet the remembered ones and win or lose exactly as
+    if all had arrived together. Winners are only ever appended, so an
+    increment writes in proportion to its own events; a key's older winners
+    lose to its newer ones, and applying an increment again is harmless.
     """
-    workspace.ensure_checkpoint_dir(history.sparkSession)
-    win = _winners(history, events, tombstones).checkpoint()
-    rows = win.where(F.col("w._keep")).select(
-        *KEYS, F.col("w.rating").alias("rating"), F.col("w.epoch_s").alias("epoch_s"), F.col("w.rated_at").alias("rated_at")
-    )
-    tombs = win.where(~F.col("w._keep")).select(
-        *KEYS, F.col("w._t").alias("deleted_at"), F.col("w._feed_id").alias("feed_id")
-    )
-    return rows, tombs
-
-
-def merge_tombstones(spark: SparkSession, path: str, touched: DataFrame, fresh: DataFrame) -> None:
-    """Replace the tombstones of ``touched`` keys at ``path`` by ``fresh`` (lineage cut first)."""
-    kept = read_tombstones(spark, path).join(touched, KEYS, "left_anti")
-    merged = kept.unionByName(fresh.select(*TOMBSTONES.fieldNames())).checkpoint()
-    write_table(merged, path)
+    workspace.ensure_checkpoint_dir(spark)
+    names = WINNING_EVENTS.fieldNames()
+    past = read_event_log(spark, log_path).join(events.select(*KEYS).distinct(), KEYS, "left_semi")
+    win = _winners(history, events.select(*names).unionByName(past.select(*names))).checkpoint()
+    won = win.where(F.col("w._is_event") == 1).select(*KEYS, F.col("w._t").alias("event_at"), F.col("w._feed_id").alias("feed_id"))
+    fresh = events.select(*names).join(won, [*KEYS, "event_at", "feed_id"], "left_semi")
+    fresh.write.mode("append").parquet(log_path)
+    return _rows(win)
 
 
-def read_tombstones(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TOMBSTONES).parquet(path)
+def read_event_log(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(WINNING_EVENTS).parquet(path)
 
 
-def create_tombstones(spark: SparkSession, path: str) -> None:
-    """An empty tombstone table."""
-    write_table(spark.createDataFrame([], TOMBSTONES), path)
+def create_event_log(spark: SparkSession, path: str) -> None:
+    """An empty log of winning events."""
+    write_table(spark.createDataFrame([], WINNING_EVENTS), path)
 
 
 def upsert_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -194,13 +176,13 @@ def upsert_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def refresh_rating_partitions(
-    spark: SparkSession, silver_path: str, feed: DataFrame, tombstones_path: str | None = None
+    spark: SparkSession, silver_path: str, feed: DataFrame, log_path: str | None = None
 ) -> list[float]:
     """Apply a raw feed to Silver ratings partitioned by rating, rewriting only changed partitions.
 
-    With ``tombstones_path`` (a table made by :func:`create_tombstones`),
-    winning deletes are remembered, so increments applied one after another
-    give the same table as one merge of all their events.
+    With ``log_path`` (made by :func:`create_event_log`), winning events are
+    remembered, so increments applied one after another give the same table as
+    one merge of all their events.
     """
     workspace.ensure_checkpoint_dir(spark)
     silver = read_table(spark, silver_path, schemas.SILVER_RATINGS)
@@ -208,12 +190,8 @@ def refresh_rating_partitions(
     events = valid_events(feed).checkpoint()
     touched = events.select(*KEYS).distinct()
     old = silver.join(touched, KEYS, "left_semi")
-    if tombstones_path is None:
-        return replace_touched(spark, silver_path, touched, old, resolve_changes(old, events))
-    tombs = read_tombstones(spark, tombstones_path).join(touched, KEYS, "left_semi")
-    rows, new_tombs = resolve_with_tombstones(old, events, tombs)
-    merge_tombstones(spark, tombstones_path, touched, new_tombs)
-    return replace_touched(spark, silver_path, touched, old, rows)
+    new = resolve_changes(old, events) if log_path is None else resolve_increment(spark, old, events, log_path)
+    return replace_touched(spark, silver_path, touched, old, new)
 
 
 def replace_touched(
@@ -222,11 +200,10 @@ def replace_touched(
     """Replace the rows of ``touched`` keys (``old``) by ``new`` in a rating-partitioned table.
 
     Changed partitions are those losing a row or receiving one; every other
-    partition keeps its files. Returns the rewritten partition values. When a
-    change empties a partition, the whole table is rewritten instead, since a
-    partition overwrite cannot express "no rows left here". The new state is
-    staged in a fresh folder first: a table cannot be overwritten while it is
-    being read.
+    partition keeps its files. Returns the rewritten partition values. A
+    partition left without rows is overwritten by itself with an empty file.
+    The new state is staged in a fresh folder first: a table cannot be
+    overwritten while it is being read.
     """
     workspace.ensure_checkpoint_dir(spark)
     cols = schemas.SILVER_RATINGS_COLUMNS
@@ -235,7 +212,8 @@ def replace_touched(
     # rows that differ (nulls compare equal): the touched keys only, so both sides are small
     moved = old.subtract(new).select("rating").union(new.subtract(old).select("rating"))
     # partition values: one per distinct rating, bounded by the table's directory count
-    affected = sorted({r.rating for r in moved.distinct().collect()})
+    folders = {r.rating: r.folder for r in moved.distinct().withColumn("folder", F.col("rating").cast("string")).collect()}
+    affected = sorted(folders)
     if not affected:
         return []
     silver = read_table(spark, silver_path, schemas.SILVER_RATINGS)
@@ -246,13 +224,10 @@ def replace_touched(
     write_table(fresh, staged, partition_by="rating")
     staged_df = read_table(spark, staged, schemas.SILVER_RATINGS)
     left = {r.rating for r in staged_df.select("rating").distinct().collect()}
-    if set(affected) <= left:
+    if left:
         replace_partitions(staged_df, silver_path, "rating")
-        return affected
-    whole = silver.join(touched, KEYS, "left_anti").select(*cols).unionByName(new)
-    staged = workspace.fresh_dir(spark, "staging")
-    write_table(whole, staged, partition_by="rating")
-    write_table(read_table(spark, staged, schemas.SILVER_RATINGS), silver_path, partition_by="rating")
+    for value in set(affected) - left:
+        write_table(new.drop("rating").limit(0), f"{silver_path}/rating={folders[value]}")
     return affected
 
 

@@ -41,7 +41,7 @@ SILVER_MOVIES = "silver_movies"
 SILVER_RATINGS = "silver_ratings"
 QUARANTINE_MOVIES = "quarantine_movies"
 QUARANTINE_RATINGS = "quarantine_ratings"
-FEED_TOMBSTONES = "feed_tombstones"
+FEED_LOG = "feed_winning_events"
 GOLD_TABLES = ("top_rated", "genre_stats", "top_per_genre")
 
 
@@ -144,8 +144,8 @@ def run_medallion(
     """
     bronze_to_silver_movies(raw_movies, root)
     bronze_to_silver_ratings(raw_ratings, root)
-    # a fresh history has no remembered deletes yet
-    feed_plan.create_tombstones(spark, table_path(root, FEED_TOMBSTONES))
+    # no event has won over a fresh history yet
+    feed_plan.create_event_log(spark, table_path(root, FEED_LOG))
     silver_to_gold(spark, root, **thresholds)
     return row_counts(spark, root, (SILVER_MOVIES, SILVER_RATINGS, *GOLD_TABLES))
 
@@ -341,8 +341,8 @@ def run_daily_increment(
     quarantine tables under ``root``. Silver movies are rewritten from a
     checkpointed merge (lineage cut before the path is replaced); Silver
     ratings are refreshed partition by partition. The three Gold tables are
-    recomputed from the merged Silver tables read back. Winning deletes are
-    remembered under ``root/feed_tombstones``, so increments applied one after
+    recomputed from the merged Silver tables read back. Winning events are
+    remembered under ``root/feed_winning_events``, so increments applied one after
     another equal one merge of all their events. Applying the same increment
     twice changes nothing: the last delta line and the latest change win again
     with the same values.
@@ -360,7 +360,7 @@ def run_daily_increment(
     merged = catalog_plan.merge_deltas(read_silver_movies(spark, root), rows).checkpoint()
     write_table(merged.select(*schemas.SILVER_MOVIES_COLUMNS), table_path(root, SILVER_MOVIES))
     feed_plan.refresh_rating_partitions(
-        spark, table_path(root, SILVER_RATINGS), feed, table_path(root, FEED_TOMBSTONES)
+        spark, table_path(root, SILVER_RATINGS), feed, table_path(root, FEED_LOG)
     )
     silver_to_gold(spark, root, **thresholds)
     return row_counts(spark, root, (SILVER_MOVIES, SILVER_RATINGS, *GOLD_TABLES))

@@ -116,6 +116,24 @@ def test_partition_refresh_rewrites_only_changed_partitions(spark, scratch):
     # a delete that empties a partition leaves no rows behind in it
     feed.refresh_rating_partitions(spark, path, feed_df(spark, [(3, 9, 9, None, "delete", at(20), at(21))]))
     assert read_table(spark, path, schemas.SILVER_RATINGS).where("rating = 1.5").count() == 0
+    # and every other partition keeps its files
+    assert sorted(glob.glob(f"{path}/rating=3.0/*.parquet") + glob.glob(f"{path}/rating=5.0/*.parquet")) == untouched
+
+
+def test_increments_equal_one_merge_within_a_second_and_at_equal_times(spark, scratch):
+    history = history_df(spark, [(1, 1, 2.0, int((T0 - dt.datetime(1970, 1, 1)).total_seconds()))])
+    later, earlier = at(10) + dt.timedelta(milliseconds=700), at(10) + dt.timedelta(milliseconds=300)
+    first = [(1, 1, 1, 5.0, "rate", later, at(11)), (5, 2, 2, 4.0, "rate", at(10), at(11)), (7, 3, 3, None, "delete", later, at(11))]
+    second = [(2, 1, 1, 1.0, "rate", earlier, at(12)), (4, 2, 2, 1.0, "rate", at(10), at(12)), (6, 3, 3, 3.0, "rate", earlier, at(12))]
+    path, log = f"{scratch}/silver-increments", f"{scratch}/log-increments"
+    write_table(history.select(*schemas.SILVER_RATINGS_COLUMNS), path, partition_by="rating")
+    feed.create_event_log(spark, log)
+    for part in (first, second, first):
+        feed.refresh_rating_partitions(spark, path, feed_df(spark, part), log)
+        got = {(r.user_id, r.movie_id): r.rating for r in read_table(spark, path, schemas.SILVER_RATINGS).collect()}
+        assert got == {(1, 1): 5.0, (2, 2): 4.0}
+    whole = feed.upsert_ratings(history, feed_df(spark, first + second)).collect()
+    assert {(r.user_id, r.movie_id): r.rating for r in whole} == got
 
 
 def test_incremental_totals_equal_a_full_recount(spark):
