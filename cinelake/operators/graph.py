@@ -21,20 +21,30 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     round hooks every vertex that still has edges to its smallest neighbour,
     follows those hooks twice more, and shrinks the edges to ones between
     labels. It ends when no edge is left, however long the paths are; the graph
-    shrinks from round to round. Every round is checkpointed.
+    shrinks from round to round. Every step is written as a table under the
+    shared folder, so that Spark knows how large it is and plans small joins
+    without a shuffle.
     """
-    workspace.ensure_checkpoint_dir(vertices.sparkSession)
+    spark = vertices.sparkSession
+    path = workspace.fresh_dir(spark, "components")
+
+    def stored(step: DataFrame, name: str) -> DataFrame:
+        step.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
     labels = vertices.select("id", F.col("id").alias("label")).distinct()
     left = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    left = left.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    left = stored(left.where(F.col("src") != F.col("dst")).distinct(), "edges")
+    turn = 0
     while not left.isEmpty():
         both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         hooks = both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("near")).select("id", F.least("id", "near").alias("label"))
-        hooks = hooks.checkpoint()
-        parents = _follow(_follow(hooks, hooks), hooks).checkpoint()
-        labels = _follow(labels, parents).checkpoint()
+        hooks = stored(hooks, f"hooks-{turn}")
+        parents = stored(_follow(_follow(hooks, hooks), hooks), f"parents-{turn}")
+        labels = stored(_follow(labels, parents), f"labels-{turn}")
         ends = parents.select(F.col("id").alias("src"), F.col("label").alias("a"))
         others = parents.select(F.col("id").alias("dst"), F.col("label").alias("b"))
         moved = left.join(ends, "src").join(others, "dst").where(F.col("a") != F.col("b"))
-        left = moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct().checkpoint()
+        left = stored(moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), f"edges-{turn}")
+        turn += 1
     return labels.select("id", F.col("label").alias("component"))
