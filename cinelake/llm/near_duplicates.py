@@ -105,10 +105,10 @@ _FIELDS = [
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The (src, dst) pairs whose sets reach the similarity."""
+    """The rows of ``pairs`` (src, dst, low, high) for whose sets src and dst reach the similarity; gives low and high."""
     a = texts.select(F.col("node").alias("src"), F.col("text").alias("one"))
     b = texts.select(F.col("node").alias("dst"), F.col("text").alias("other"))
-    both = pairs.join(a, "src").join(b, "dst").select("src", "dst", "one", "other")
+    both = pairs.join(a, "src").join(b, "dst").select("low", "high", "one", "other")
 
     def compare(batches):
         for batch in batches:
@@ -119,9 +119,18 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 hashes, edges = shingle_sets(data, offsets)
                 shared = len(np.intersect1d(hashes[: edges[1]], hashes[edges[1] :], assume_unique=True))
                 keep[k] = 100 * shared >= PERCENT * (len(hashes) - shared)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]).filter(pa.array(keep))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["low", "high"]).filter(pa.array(keep))
 
-    return both.mapInArrow(compare, "src long, dst long")
+    return both.mapInArrow(compare, "low long, high long")
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (id, component) after links between components, named by their smallest ids (low, high)."""
+    ends = links.select(F.col("low").alias("id")).union(links.select("high"))
+    joined = connected_components(ends, links.select(F.col("low").alias("src"), F.col("high").alias("dst")))
+    moves = joined.select(F.col("id").alias("component"), F.col("component").alias("target"))
+    moved = components.join(moves, "component", "left").select("id", F.coalesce("target", "component").alias("component"))
+    return moved.union(joined).distinct()
 
 
 def _leads() -> Column:
@@ -157,8 +166,8 @@ def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, path: str) -> DataFram
 def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str) -> DataFrame:
     """Components (id, component) of the similarity links among bucket members (bucket, node, size, sketch)."""
     columns = ["bucket", "node", "size", "sketch", "place"]
-    links = tested = spark.createDataFrame([], "src long, dst long")
-    components = spark.createDataFrame([], "id long, component long")
+    components = texts.select(F.col("node").alias("id"), F.col("node").alias("component")).where(F.lit(False))
+    tested = texts.select(F.col("node").alias("src"), F.col("node").alias("dst")).where(F.lit(False))
     members = members.withColumn("place", F.lit(0))
     turn, centres, crowd = 0, 1, None
     while True:
@@ -174,7 +183,7 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
             if crowd is None or crowd.isEmpty():
                 return components
             members, crowd = _by_rare_shingles(crowd, texts, path), None
-            turn, centres = turn + 1, 1
+            turn, centres = turn + 1, 16
             continue
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node"))
         chosen = named.where(_leads()).withColumn("turn", place).where(F.col("turn") <= centres).select("bucket", F.col("place").alias("centre_place"), F.col("node").alias("centre"), F.col("label").alias("centre_label"), F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch"))
@@ -183,13 +192,15 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
         most = 1 + F.least(F.col("size") - F.col("place"), F.col("centre_size") - F.col("centre_place"))
         close &= (100 + PERCENT) * most >= PERCENT * (F.col("size") + F.col("centre_size"))
         apart = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("centre_sketch")[k])) for k in range(COORDINATES // 64))
-        pairs = named.join(chosen, "bucket").where((F.col("label") != F.col("centre_label")) & close & (apart <= MOST_BITS)).select(F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst"))
+        ends = [F.least("node", "centre").alias("src"), F.greatest("node", "centre").alias("dst")]
+        labels = [F.least("label", "centre_label").alias("low"), F.greatest("label", "centre_label").alias("high")]
+        pairs = named.join(chosen, "bucket").where((F.col("label") != F.col("centre_label")) & close & (apart <= MOST_BITS)).select(*ends, *labels)
         pairs.distinct().join(tested, ["src", "dst"], "left_anti").write.parquet(f"{path}/pairs-{turn}")
         pairs = spark.read.parquet(f"{path}/pairs-{turn}")
         _similar(pairs, texts).write.parquet(f"{path}/links-{turn}")
-        tested, links = tested.union(pairs), links.union(spark.read.parquet(f"{path}/links-{turn}"))
-        ends = links.select(F.col("src").alias("id")).union(links.select("dst"))
-        components = connected_components(ends, links)
+        tested = tested.union(pairs.select("src", "dst"))
+        _merged(components, spark.read.parquet(f"{path}/links-{turn}")).write.parquet(f"{path}/components-{turn}")
+        components = spark.read.parquet(f"{path}/components-{turn}")
         members = named.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti").select(*columns)
         turn, centres = turn + 1, centres * 16
 
