@@ -153,10 +153,9 @@ def run_medallion(
 def run_medallion_from_csv(
     spark: SparkSession, movies_csv: str, ratings_csv: str, root: str, **thresholds
 ) -> DataFrame:
-    """:func:`run_medallion` over CSV exports read under the declared schemas."""
-    return run_medallion(
-        spark, csv.read_movies_csv(spark, movies_csv), csv.read_ratings_csv(spark, ratings_csv), root, **thresholds
-    )
+    """:func:`run_medallion` over CSV exports read under the declared schemas; titles may hold line breaks."""
+    movies = csv.read_movies_csv(spark, movies_csv, multi_line=True)
+    return run_medallion(spark, movies, csv.read_ratings_csv(spark, ratings_csv), root, **thresholds)
 
 
 def publish(spark: SparkSession, results: dict[str, DataFrame], root: str) -> DataFrame:

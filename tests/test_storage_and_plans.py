@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from support import data_dir
+from support import data_dir, plain_rows
 from pyspark.sql import functions as F
 
 from cinelake import schemas
@@ -41,6 +41,32 @@ def test_csv_round_trip_keeps_quotes_commas_spaces_and_unicode(spark, scratch):
     assert [tuple(r) for r in back] == expect
 
 
+def test_batch_run_gives_the_same_tables_from_csv_and_from_dataframes(spark, scratch):
+    movies = spark.createDataFrame(
+        [
+            (1, "Two\nlines (1990)", "Drama"),
+            (2, 'A "quoted", long title (1991)', "Drama|Comedy"),
+            (3, "Carriage\rreturn (1992)", "Comedy"),
+            (4, "Both\r\nbreaks (1993)", "Drama"),
+            (None, "No id (1994)", "Drama"),
+        ],
+        schemas.MOVIES,
+    )
+    rows = [(user, movie, 1.0 + (user + movie) % 5 * 0.5, 1_000_000 + user) for user in range(60) for movie in range(1, 5)]
+    ratings = spark.createDataFrame([*rows, (1, 1, 9.0, 5), (None, 2, 3.0, 6)], schemas.RATINGS)
+    csv.write_movies_csv(movies, f"{scratch}/movies")
+    csv.write_ratings_csv(ratings, f"{scratch}/ratings")
+    medallion.run_medallion(spark, movies, ratings, f"{scratch}/direct")
+    medallion.run_medallion_from_csv(spark, f"{scratch}/movies", f"{scratch}/ratings", f"{scratch}/from_csv")
+    for name in (medallion.SILVER_MOVIES, medallion.SILVER_RATINGS, *medallion.GOLD_TABLES):
+        direct, exported = (
+            plain_rows(spark.read.parquet(medallion.table_path(f"{scratch}/{root}", name))) for root in ("direct", "from_csv")
+        )
+        assert direct and direct == exported, name
+    titles = {r.title for r in medallion.read_silver_movies(spark, f"{scratch}/from_csv").collect()}
+    assert {"Two\nlines (1990)", "Carriage\rreturn (1992)", "Both\r\nbreaks (1993)"} <= titles
+
+
 def test_csv_unparsable_numbers_become_null_and_short_rows_pad(spark, scratch):
     path = f"{scratch}/raw.csv"
     # made-up CSV exports for the test, with deliberately unparsable fields
