@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 
 import numpy as np
 import pytest
@@ -74,3 +75,13 @@ def test_model_predicts_unseen_texts_better_than_frequencies(spark):
     assert all(rows[k].score > rows[k].base_score for k in range(150, 200))
     empty = LanguageModel(spark.createDataFrame([], SCHEMA))
     assert empty.score(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_the_order_of_words_matters(spark):
+    # made-up sentences in which every word follows from the one before
+    texts = [(k, " ".join(f"w{(k * 7 + j) % 40}" for j in range(50)), "x") for k in range(60)]
+    mixed = [(k + 50, " ".join(random.Random(k).sample(t.split(), 50)), "x") for k, t, _ in texts[50:]]
+    model = LanguageModel(spark.createDataFrame(texts[:50], "doc_id long, text string, lang string"))
+    rows = {r.doc_id: r for r in model.score(spark.createDataFrame(texts[50:] + mixed, "doc_id long, text string, lang string")).collect()}
+    assert all(rows[k].score > rows[k + 50].score + 20 for k in range(50, 60))
+    assert all(rows[k].base_score == pytest.approx(rows[k + 50].base_score) for k in range(50, 60))
