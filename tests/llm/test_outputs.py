@@ -85,3 +85,17 @@ def test_the_order_of_words_matters(spark):
     rows = {r.doc_id: r for r in model.score(spark.createDataFrame(texts[50:] + mixed, "doc_id long, text string, lang string")).collect()}
     assert all(rows[k].score > rows[k + 50].score + 20 for k in range(50, 60))
     assert all(rows[k].base_score == pytest.approx(rows[k + 50].base_score) for k in range(50, 60))
+
+
+def test_scores_do_not_depend_on_the_number_of_partitions(spark):
+    docs = documents(spark).where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in (1, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+            found.append({r.doc_id: r.score for r in LanguageModel(docs).score(docs).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found[0] == pytest.approx(found[1], rel=1e-3)
