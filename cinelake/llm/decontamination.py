@@ -8,6 +8,9 @@ and their one-bit neighbours finds all those pairs. The weighted Jaccard
 similarity of the five-word shingles, each weighing as often as it occurs, then
 decides.
 
+A text with fewer words than an item has no such window. It is compared as a
+whole with the items that have enough of its shingles, without fingerprints.
+
 A window that shares no shingle with any item of its size can't pass that last
 test and gets no fingerprint. Words are runs of characters other than ASCII
 punctuation and white space, and A-Z counts as a-z. Items of fewer than five
@@ -66,7 +69,7 @@ class BenchmarkIndex:
                     group["ids"].append(item_id)
                     group["prints"].append(fingerprints(words.hash[a:b], np.array([0]), b - a)[0])
                     group["shingles"].append(np.sort(shingles[np.searchsorted(first, a) : np.searchsorted(first, b)]))
-        for group in self.sizes.values():
+        for size, group in self.sizes.items():
             group["prints"] = np.array(group["prints"], np.uint64)
             group["any"] = np.unique(np.concatenate(group["shingles"]))
             near = np.zeros((8, 256, len(group["ids"])), bool)
@@ -75,6 +78,9 @@ class BenchmarkIndex:
                 for block in range(8):
                     near[block, blocks[:, block] ^ np.uint8(flip), np.arange(len(blocks))] = True
             group["near"] = near
+            held = np.concatenate(group["shingles"])
+            order = np.argsort(held)
+            group["held"], group["holders"] = held[order], np.repeat(np.arange(len(group["ids"])), size - SHINGLE + 1)[order]
         self.any = np.unique(np.concatenate([g["any"] for g in self.sizes.values()])) if self.sizes else np.empty(0, np.uint64)
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
@@ -90,12 +96,27 @@ class BenchmarkIndex:
             own = hits[_within(group["any"], hashes)]
             if not len(own):
                 continue
+            texts = np.unique(words.text[own])
+            n = edges[texts + 1] - edges[texts]
+            for text in texts[(n < size) & ((n - SHINGLE + 1) / (size - SHINGLE + 1) >= SIMILARITY)].tolist():
+                a, b = np.searchsorted(first, edges[text : text + 2])
+                yield from self._similar_whole(text, np.sort(shingles[a:b]), size, group)
             low = np.maximum(own + SHINGLE - size, edges[words.text[own]])
             high = np.minimum(own, edges[words.text[own] + 1] - size)
             starts = _union(low, high + 1)
             for at in range(0, len(starts), 1 << 15):
                 yield from self._similar(words, first, shingles, edges, starts[at : at + (1 << 15)], size, group)
 
+    def _similar_whole(self, text, shingles, size, group):
+        """Items that a text shorter than them is similar to."""
+        distinct = np.unique(shingles)
+        low, high = (np.searchsorted(group["held"], distinct, side) for side in ("left", "right"))
+        shared = np.bincount(np.concatenate([group["holders"][a:b] for a, b in zip(low, high, strict=True)]))
+        for k in np.flatnonzero(shared / (size - SHINGLE + 1) >= SIMILARITY).tolist():
+            similarity = weighted_jaccard(shingles, group["shingles"][k])
+            if similarity >= SIMILARITY:
+                yield text, group["ids"][k], similarity, 0
+
     def _similar(self, words, first, shingles, edges, starts, size, group):
         prints = _sparse_prints(words.hash, starts, size)
         blocks = prints.view(np.uint8).reshape(-1, 8)

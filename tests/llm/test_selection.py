@@ -54,6 +54,15 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     assert decontamination.without_benchmark(documents(spark).limit(0), items).count() == 0
 
 
+def test_texts_shorter_than_the_item_are_compared_whole(spark):
+    words = [f"w{k}" for k in range(50)]
+    # similarity to the item: 45/46, 37/46 (just enough) and 36/46
+    rows = [(n, " ".join(words[:n])) for n in (49, 41, 40, 4)] + [(100, " ".join(words[1:])), (101, " ".join(reversed(words[1:])))]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[::-2] * 2))], "item_id long, text string")
+    found = decontamination.with_matches(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {r.doc_id: [(m.item_id, m.similarity, m.first_word) for m in r.matches] for r in found if r.matches} == {49: [(1, 45 / 46, 0)], 41: [(1, 37 / 46, 0)], 100: [(1, 45 / 46, 0)]}
+
+
 def test_mix_meets_targets_exactly_and_texts_agree_with_shares(spark):
     docs = documents(spark)
     shares = mixing.mix_shares(docs)
