@@ -11,7 +11,9 @@ so a run of neighbours travels as one stretch of text. Runs whose minimizer
 occurs nowhere else are done. Of runs with equal text (compared by two 64-bit
 hashes together) only the first is looked at further; the others repeat it
 whole. What remains, the edges of repeated passages, is dealt out by a second
-minimizer too, which splits up groups around very common lines.
+minimizer too, which splits up groups around very common lines. Groups that are still too
+large to sort at once are sorted in parts. What is new in its part is dealt out
+once more, by a 128-bit hash of the suffix's 100 bytes, to find the earliest.
 
 Sorting is deep-shallow: a multikey quicksort orders by eight bytes at a time
 down to a shallow depth. Groups that still tie share a long prefix and are
@@ -34,7 +36,9 @@ LENGTH = 100
 GRAM = 24
 SHALLOW = 32
 SORT_BYTES = 2 << 20
+CROWDED_BYTES = 8 << 20
 _SLICE = 1 << 20
+_OTHER_VALUES = spans.mix(spans.VALUES + np.uint64(1))
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -77,12 +81,12 @@ def minimizer_runs(data: np.ndarray, offsets: np.ndarray, salt: int = 0) -> tupl
     return first, size, least[first]
 
 
-def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of stretches that may overlap; starts and ends must both ascend."""
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = spans.VALUES) -> np.ndarray:
+    """Hashes of stretches that may overlap; starts and ends must both ascend. Other byte values give another hash."""
     places = np.concatenate([starts, ends])
     order = np.argsort(places, kind="stable")
     sums = np.empty(len(places), np.uint64)
-    sums[order] = spans.prefix_sums(data, places[order], spans.VALUES)
+    sums[order] = spans.prefix_sums(data, places[order], values)
     total = sums[len(starts) :] - sums[: len(starts)]
     return spans.mix(total * spans.unpowers(starts, len(data)) + (ends - starts).astype(np.uint64))
 
@@ -191,10 +195,15 @@ def _edges(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return source.mapInArrow(cut, "key long, doc long, place long, content binary")
 
 
-def _sorted_repeats(edges: DataFrame) -> DataFrame:
-    """Stretches (doc, place, size) that repeat an earlier suffix among the rows of their key."""
+def _sorted_repeats(edges: DataFrame, sort_bytes: int = SORT_BYTES, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
+    """Stretches (doc, place, size) that repeat an earlier suffix among the rows of their key.
 
-    def flush(table: pa.Table) -> pa.RecordBatch:
+    Keys with more than ``crowded_bytes`` are sorted in parts. Suffixes that are
+    new in their part come out too, with two hashes (a, b) of their bytes.
+    """
+    names = ["doc", "place", "size", "a", "b"]
+
+    def flush(table: pa.Table, crowded: bool = False) -> Iterator[pa.RecordBatch]:
         rows = table.combine_chunks()
         doc, place = rows.column("doc").to_numpy(), rows.column("place").to_numpy()
         order = np.lexsort((place, doc))
@@ -203,31 +212,59 @@ def _sorted_repeats(edges: DataFrame) -> DataFrame:
         n = np.diff(offsets) - LENGTH + 1
         run = np.repeat(np.arange(len(n)), n)
         starts = np.repeat(offsets[:-1] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-        found = np.flatnonzero(repeated_suffixes(data, starts))
+        repeats = repeated_suffixes(data, starts)
+        if crowded:
+            own, at = starts[~repeats], run[~repeats]
+            hashes = [_stretch_hashes(data, own, own + LENGTH, x).view(np.int64) for x in (spans.VALUES, _OTHER_VALUES)]
+            columns = [doc[order][at], place[order][at] + own - offsets[at], np.ones(len(own), np.int32), *hashes]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
+        found = np.flatnonzero(repeats)
         new = np.ones(len(found), bool)
         new[1:] = (np.diff(found) > 1) | (run[found[1:]] != run[found[:-1]])
         first = found[new]
         size = np.diff(np.flatnonzero(new), append=len(found))
         at = run[first]
-        return pa.RecordBatch.from_arrays([pa.array(doc[order][at]), pa.array(place[order][at] + starts[first] - offsets[at]), pa.array(size.astype(np.int32))], ["doc", "place", "size"])
+        columns = [doc[order][at], place[order][at] + starts[first] - offsets[at], size.astype(np.int32)]
+        yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in columns), *[pa.nulls(len(at), pa.int64())] * 2], names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: pa.Table | None = None
+        crowded: int | None = None
+
+        def out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            rest = 0 if crowded is None else int(np.searchsorted(rows.column("key").to_numpy(), crowded, "right"))
+            if rest:
+                yield from flush(rows.slice(0, rest), True)
+            if rest < len(rows):
+                yield from flush(rows.slice(rest))
+
         for batch in batches:
             if not len(batch):
                 continue
             new = pa.Table.from_batches([batch])
             waiting = pa.concat_tables([waiting, new]) if waiting else new
-            if waiting.nbytes >= SORT_BYTES:
+            if waiting.nbytes >= sort_bytes:
                 keys = waiting.column("key").to_numpy()
                 last = int(np.searchsorted(keys, keys[-1]))
                 if last:
-                    yield flush(waiting.slice(0, last))
+                    yield from out(waiting.slice(0, last))
                     waiting = waiting.slice(last)
+                if waiting.nbytes >= crowded_bytes:
+                    crowded = int(keys[-1])
+                    yield from out(waiting)
+                    waiting = None
         if waiting:
-            yield flush(waiting)
+            yield from out(waiting)
+
+    return edges.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "doc long, place long, size int, a long, b long")
+
 
-    return edges.repartition("key").sortWithinPartitions("key").mapInArrow(sort, "doc long, place long, size int")
+def _all_repeats(found: DataFrame) -> DataFrame:
+    """The stretches of ``_sorted_repeats``, and suffixes new in their part that repeat one of another part."""
+    new = found.where("a IS NOT NULL")
+    first = new.groupBy("a", "b").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = new.join(first, ["a", "b"]).where(F.struct("doc", "place") > F.col("first"))
+    return found.where("a IS NULL").select("doc", "place", "size").union(later.select("doc", "place", "size"))
 
 
 def repeated_stretches(texts: DataFrame) -> DataFrame:
@@ -240,7 +277,7 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     runs.where("later OR several").select("least", "doc", "place", "size", "later").write.parquet(f"{path}/runs")
     runs = texts.sparkSession.read.parquet(f"{path}/runs")
     _sorted_repeats(_edges(texts, runs.where("NOT later"))).write.parquet(f"{path}/edges")
-    return runs.where("later").select("doc", "place", "size").union(texts.sparkSession.read.parquet(f"{path}/edges"))
+    return runs.where("later").select("doc", "place", "size").union(_all_repeats(texts.sparkSession.read.parquet(f"{path}/edges")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

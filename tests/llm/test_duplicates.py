@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from cinelake.llm import repeated_passages
 from cinelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from cinelake.llm.repeated_lines import CuckooFilter, LineStore, without_repeated_lines
 from cinelake.llm.repeated_passages import without_repeats
@@ -63,6 +64,28 @@ def test_bytes_of_earlier_hundreds_are_removed(spark):
     assert {r.doc_id: bytes(r.kept) for r in without_repeats(docs).collect()} == expect
 
 
+def test_a_crowded_group_is_sorted_in_parts(spark):
+    pick = random.Random(3)
+    shared = pick.randbytes(150)
+    rows = [(7, k, 1000, shared[k % 7 :] + bytes([k % 50]) * 60) for k in range(600)]
+    rows += [(key, 600 + 10 * key + k, 0, bytes([100 + key]) * (100 + k)) for key in (1, 9) for k in range(3)]
+    seen, expect = set(), set()
+    for _, doc, place, content in rows:
+        for at in range(len(content) - 99):
+            if content[at : at + 100] in seen:
+                expect.add((doc, place + at))
+            seen.add(content[at : at + 100])
+    edges = spark.createDataFrame(rows, "key long, doc long, place long, content binary").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        parts = repeated_passages._sorted_repeats(edges, 1 << 10, 1 << 12).cache()
+        found = repeated_passages._all_repeats(parts).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r.doc, r.place + k) for r in found for k in range(r.size)} == expect
+    assert parts.where("a IS NOT NULL").count() > 0
+
+
 def cleaned(texts: dict[int, str]) -> dict[int, str]:
     def key(line: str) -> str:
         return line.strip("\x20\x09\x0a\x0b\x0c\x0d").translate(LOWER)
