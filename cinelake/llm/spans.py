@@ -100,6 +100,12 @@ class Words:
     hash: np.ndarray
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All integers of the ranges of given starts and lengths, one range after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - lengths - starts, lengths)
+
+
 def owners(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Index of the text that each ascending position lies in."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
@@ -127,11 +133,22 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, gaps:
     return Words(start, end, text, span_hashes(data, start, end, lower))
 
 
-def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every run of ``size`` words that lies in one text."""
+def windows(words: Words, size: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of ``size`` words that lies in one text.
+
+    With ``among``, only of those that begin at one of these words.
+    """
     n = len(words.hash) - size + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
+    if among is not None:
+        first = among[among < n]
+        first = first[words.text[first] == words.text[first + size - 1]]
+        total, factor = np.zeros(len(first), np.uint64), _BASE
+        for k in range(size):
+            total += words.hash[first + k] * np.uint64(factor)
+            factor = factor * _BASE & _MASK
+        return first, mix(total)
     first = np.flatnonzero(words.text[:n] == words.text[size - 1 :])
     total = np.zeros(n, np.uint64)
     factor = _BASE
