@@ -33,7 +33,7 @@ CAUTION = 0.25
 TABLE_BITS = 27
 # Bits are put together from pieces of 4 KB, as Spark's bitmap functions make them.
 PIECE_BITS = 1 << 15
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
