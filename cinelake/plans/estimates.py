@@ -19,6 +19,8 @@ from cinelake.sources import tables
 
 # log2 of the HLL sketch size: relative standard error about 0.8%.
 SKETCH_LG_K = 14
+# Counters of a frequent-items sketch for each movie that can be heavy.
+COUNTERS = 100
 
 
 def distinct_raters_per_genre(ratings: DataFrame, movies: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -62,15 +64,16 @@ def genre_quantiles(ratings: DataFrame, movies: DataFrame, probs: tuple[float, .
 
 
 def heavy_hitters(ratings: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Movies holding at least ``threshold`` of all ratings, with their share.
+    """Movies holding at least ``threshold`` of all ratings, with their estimated share.
 
-    One aggregation pass: per-movie counts are combined on the map side (a
-    task's memory holds at most its distinct movies and spills beyond), and
-    the total is the sum of those counts.
+    One pass: every task keeps a frequent-items sketch of ``COUNTERS / threshold`` counters, whose size
+    doesn't depend on the number of movies, and the sketches merge. Shares are at most
+    3.5 / ``COUNTERS`` of the threshold too high and never too low, so no heavy movie is missed.
     """
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
-    total = counts.agg(F.sum("c")).scalar()
-    shares = counts.select("movie_id", (F.col("c") / total).alias("est_share"))
+    # at most 1 / threshold movies are that heavy; a few more may seem so
+    most = int(1.1 / threshold) + 1
+    seen = ratings.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(movie_id, {most}, {int(COUNTERS / threshold)})").alias("top"))
+    shares = seen.select("n", F.inline("top")).select(F.col("item").alias("movie_id"), (F.col("count") / F.col("n")).alias("est_share"))
     return shares.where(F.col("est_share") >= F.lit(threshold))
 
 

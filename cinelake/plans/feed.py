@@ -312,16 +312,6 @@ def upsert_ratings_from_feed_job(spark: SparkSession, tables_dir: str) -> DataFr
     return read_table(spark, silver, schemas.SILVER_RATINGS).select(*schemas.CLEAN_RATINGS_COLUMNS)
 
 
-def dynamic_partition_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver ratings built, then refreshed from the feed partition by partition, read back."""
-    root = workspace.fresh_dir(spark, "feed")
-    silver = root + "/silver_ratings"
-    clean = clean_ratings(tables.ratings(spark, tables_dir)).select(*schemas.SILVER_RATINGS_COLUMNS)
-    write_table(clean, silver, partition_by="rating")
-    refresh_rating_partitions(spark, silver, tables.rating_feed(spark, tables_dir))
-    return read_table(spark, silver, schemas.SILVER_RATINGS)
-
-
 def incremental_movie_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-movie statistics kept current through the feed merge, persisted between runs."""
     workspace.ensure_checkpoint_dir(spark)

@@ -65,3 +65,18 @@ SILVER_MOVIES_COLUMNS = [f.name for f in SILVER_MOVIES.fields]
 # Header names of the CSV exports, bound to our columns by position.
 MOVIES_CSV_HEADER = ["movieId", "title", "genres"]
 RATINGS_CSV_HEADER = ["userId", "movieId", "rating", "timestamp"]
+
+
+def _columns(**types: type[T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind()) for name, kind in types.items()])
+
+
+# The Gold tables, and the columns that hold any of their rows.
+TOP_RATED = _columns(movie_id=T.LongType, title=T.StringType, vote_count=T.LongType, avg_rating=T.DoubleType)
+GENRE_STATS = _columns(genre=T.StringType, rating_count=T.LongType, avg_rating=T.DoubleType)
+TOP_PER_GENRE = _columns(
+    genre=T.StringType, genre_rank=T.IntegerType, title=T.StringType, avg_rating=T.DoubleType, vote_count=T.LongType, release_year=T.IntegerType
+)
+GOLD_ROWS = _columns(
+    genre=T.StringType, pos=T.IntegerType, movie_id=T.LongType, title=T.StringType, votes=T.LongType, avg_rating=T.DoubleType, release_year=T.IntegerType
+)

@@ -6,7 +6,20 @@ import pytest
 from support import data_dir
 from oracle import diff
 
-from cinelake.plans import analytics, catalog, cleaning, feed, layouts, medallion, profiling, reports
+from cinelake.plans import (
+    analytics,
+    catalog,
+    charts,
+    cleaning,
+    duplicates,
+    feed,
+    layouts,
+    medallion,
+    profiling,
+    published,
+    rating_log,
+    reports,
+)
 
 CASES = {
     "clean_movies": (cleaning.clean_movies_job, cleaning.CLEAN_MOVIES_SQL),
@@ -63,13 +76,19 @@ CASES = {
     "feed_validate": (feed.feed_validate_job, feed.FEED_VALIDATE_SQL),
     "feed_dedup_deliveries": (feed.feed_dedup_deliveries_job, feed.FEED_DEDUP_DELIVERIES_SQL),
     "upsert_ratings_from_feed": (feed.upsert_ratings_from_feed_job, feed.UPSERT_RATINGS_FROM_FEED_SQL),
-    "dynamic_partition_refresh": (feed.dynamic_partition_refresh_job, feed.DYNAMIC_PARTITION_REFRESH_SQL),
+    "dynamic_partition_refresh": (published.dynamic_partition_refresh_job, feed.DYNAMIC_PARTITION_REFRESH_SQL),
     "incremental_movie_stats": (feed.incremental_movie_stats_job, feed.INCREMENTAL_MOVIE_STATS_SQL),
     "catalog_csv_parse": (catalog.catalog_csv_parse_job, catalog.CATALOG_CSV_PARSE_SQL),
     "silver_by_release_decade": (layouts.silver_by_release_decade_job, layouts.SILVER_BY_RELEASE_DECADE_SQL),
     "catalog_delta_audit": (catalog.catalog_delta_audit_job, catalog.CATALOG_DELTA_AUDIT_SQL),
     "merge_catalog_deltas": (catalog.merge_catalog_deltas_job, catalog.MERGE_CATALOG_DELTAS_SQL),
     "movie_catalog_history": (catalog.movie_catalog_history_job, catalog.MOVIE_CATALOG_HISTORY_SQL),
+    "retract_feed_source": (published.retract_feed_source_job, published.RETRACT_FEED_SOURCE_SQL),
+    "rating_history": (rating_log.rating_history_job, rating_log.RATING_HISTORY_SQL),
+    "compact_rating_log": (rating_log.compact_rating_log_job, rating_log.COMPACT_RATING_LOG_SQL),
+    "top_rated_chart_history": (charts.top_rated_chart_history_job, charts.TOP_RATED_CHART_HISTORY_SQL),
+    "user_retention_cohorts": (charts.user_retention_cohorts_job, charts.USER_RETENTION_COHORTS_SQL),
+    "merge_duplicate_movies": (duplicates.merge_duplicate_movies_job, duplicates.MERGE_DUPLICATE_MOVIES_SQL),
     "feed_quality_by_source": (feed.feed_quality_by_source_job, feed.FEED_QUALITY_BY_SOURCE_SQL),
 }
 

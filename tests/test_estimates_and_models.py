@@ -70,6 +70,17 @@ def test_heavy_hitters_report_exactly_the_heavy_movies(spark):
     assert all(shares[m] >= 0.009 and abs(got[m] - shares[m]) <= 0.001 for m in got)
 
 
+def test_heavy_hitters_hold_on_skewed_input_larger_than_the_sketch(spark):
+    # a fifth of the ratings goes to ten movies just around the threshold, the rest to 40000 others
+    heavy = [(m, 180 + 5 * m) for m in range(10)]
+    rows = spark.createDataFrame([(m, n * 10) for m, n in heavy], "movie_id long, n long").select(F.explode(F.array_repeat("movie_id", F.col("n").cast("int"))).alias("movie_id"))
+    ratings = rows.union(spark.range(1000, 1000 + 180_000).select(F.col("id") % 40_000 + 1000)).repartition(7)
+    total = ratings.count()
+    got = {r.movie_id: r.est_share for r in estimates.heavy_hitters(ratings).collect()}
+    assert {m for m, n in heavy if 10 * n >= 0.01 * total} <= set(got)
+    assert all(10 * dict(heavy)[m] >= 0.009 * total and abs(share - 10 * dict(heavy)[m] / total) <= 0.001 for m, share in got.items())
+
+
 def test_sample_is_repeatable_and_close_on_large_genres(spark):
     ratings, movies = clean_pair(spark, "sf0.1")
     a = {r.genre: (r.est_count, r.est_avg) for r in estimates.sampled_genre_stats(ratings, movies).collect()}
