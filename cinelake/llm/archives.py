@@ -95,6 +95,15 @@ def head_field(head: bytes, name: str) -> str | None:
     return None
 
 
+def _described(name: str | None, content: bytes, priority: str | None = None) -> Iterator[tuple]:
+    """What :func:`read_arc` returns for each record of one archive."""
+    for place, (record, body) in enumerate(arc_records(content, str(name))):
+        head, payload = _split(body)
+        rank = head_field(head, priority) if priority else None
+        own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{place}')}>"
+        yield name, place, own, record["url"], record["ip"], record["date"], head, payload, len(payload), hashlib.sha1(payload).hexdigest(), int(rank) if rank else None
+
+
 def read_arc(archives: DataFrame, priority: str | None = None) -> DataFrame:
     """One row per record of (path, content) archives.
 
@@ -106,12 +115,9 @@ def read_arc(archives: DataFrame, priority: str | None = None) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 rows, size = [], 0
-                for place, (record, body) in enumerate(arc_records(content.as_py() or b"", str(name))):
-                    head, payload = _split(body)
-                    rank = head_field(head, priority) if priority else None
-                    own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{place}')}>"
-                    rows.append((name, place, own, record["url"], record["ip"], record["date"], head, payload, len(payload), hashlib.sha1(payload).hexdigest(), int(rank) if rank else None))
-                    size += len(body)
+                for row in _described(name, content.as_py() or b"", priority):
+                    rows.append(row)
+                    size += len(row[6]) + len(row[7])
                     if size > 4 << 20:
                         yield _batch(rows)
                         rows, size = [], 0
@@ -154,28 +160,41 @@ def convert_archives(archives: DataFrame, out_dir: str, priority: str | None = N
     """Write the records of ARC archives as WARC files, a gzip member each.
 
     Returns (path, records) of the files, from a manifest that is written last.
+    Archives are parsed twice: first for the digests alone, which tell the
+    records that repeat another's payload, then to write. So payloads are
+    neither stored in between nor shuffled, unless the list of repeats is too
+    long to broadcast. Record ids come from an archive's path and a record's
+    place in it; archives that share a path share the ids too.
     """
     spark = archives.sparkSession
     work = fresh_dir(spark, "arc-records")
-    read_arc(archives, priority).write.parquet(work)
-    records = spark.read.parquet(work)
+    read_arc(archives, priority).select("archive", "place", "id", "payload_bytes", "digest", "priority").write.parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records").where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
     rank = F.struct("priority", "archive", "place", "id")
-    equal = records.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).groupBy("digest", "payload_bytes").agg(F.count("*").alias("n"), F.max(rank).alias("first"))
+    equal = records.groupBy("digest", "payload_bytes").agg(F.count("*").alias("n"), F.max(rank).alias("first"))
     equal = equal.where("n > 1").select("digest", "payload_bytes", F.col("first.id").alias("first_id"))
-    revisits = records.select("id", "digest", "payload_bytes").join(equal, ["digest", "payload_bytes"]).where("id != first_id").select("id", "first_id")
-    typed = records.join(revisits, "id", "left").withColumn("payload", F.when(F.col("first_id").isNull(), F.col("payload")))
+    repeats = records.join(equal, ["digest", "payload_bytes"]).where("id != first_id")
+    # an archive's own repeats, at most one for each of its records
+    repeats.groupBy(F.col("archive").alias("path")).agg(F.collect_set(F.struct("place", "first_id")).alias("repeats")).write.parquet(f"{work}/repeats")
+    typed = archives.select(F.col("path").cast("string"), "content").join(spark.read.parquet(f"{work}/repeats"), "path", "left")
+    fields = [x.split()[0] for x in _RECORD.split(", ")]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = f"{out_dir}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.warc.gz"
-        system, place = fs.FileSystem.from_uri(path)
+        system, target = fs.FileSystem.from_uri(path)
         out, n = None, 0
         for batch in batches:
-            for k in range(len(batch)):
-                if out is None:
-                    system.create_dir(os.path.dirname(place), recursive=True)
-                    out = system.open_output_stream(place, compression=None)
-                out.write(gzip.compress(_warc_record({c: batch.column(i)[k].as_py() for i, c in enumerate(batch.schema.names)}), 5, mtime=0))
-                n += 1
+            for name, content, known in zip(*batch.columns, strict=True):
+                first = {r["place"]: r["first_id"] for r in known.as_py() or []}
+                for row in _described(name.as_py(), content.as_py() or b""):
+                    record = dict(zip(fields, row, strict=True), first_id=first.get(row[1]))
+                    if record["first_id"]:
+                        record["payload"] = None
+                    if out is None:
+                        system.create_dir(os.path.dirname(target), recursive=True)
+                        out = system.open_output_stream(target, compression=None)
+                    out.write(gzip.compress(_warc_record(record), 5, mtime=0))
+                    n += 1
         if out:
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [n]})
