@@ -78,6 +78,7 @@ def diff(df, tables_dir: str, sql: str, ordered: bool = False) -> str | None:
         a, b = normalized(s_rows), normalized(d_rows)
     if a == b:
         return None
-    extra = [r for r in a if r not in b][:5]
-    missing = [r for r in b if r not in a][:5]
+    in_a, in_b = set(a), set(b)
+    extra = [r for r in a if r not in in_b][:5]
+    missing = [r for r in b if r not in in_a][:5]
     return f"{len(a)} vs {len(b)} rows; only spark: {extra}; only sql: {missing}"

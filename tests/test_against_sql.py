@@ -12,6 +12,7 @@ from cinelake.plans import (
     charts,
     cleaning,
     duplicates,
+    features,
     feed,
     layouts,
     medallion,
@@ -19,6 +20,7 @@ from cinelake.plans import (
     published,
     rating_log,
     reports,
+    upkeep,
 )
 
 CASES = {
@@ -88,6 +90,8 @@ CASES = {
     "compact_rating_log": (rating_log.compact_rating_log_job, rating_log.COMPACT_RATING_LOG_SQL),
     "top_rated_chart_history": (charts.top_rated_chart_history_job, charts.TOP_RATED_CHART_HISTORY_SQL),
     "user_retention_cohorts": (charts.user_retention_cohorts_job, charts.USER_RETENTION_COHORTS_SQL),
+    "erase_inactive_users": (upkeep.erase_inactive_users_job, upkeep.ERASE_INACTIVE_USERS_SQL),
+    "rating_features_as_of": (features.rating_features_as_of_job, features.RATING_FEATURES_AS_OF_SQL),
     "merge_duplicate_movies": (duplicates.merge_duplicate_movies_job, duplicates.MERGE_DUPLICATE_MOVIES_SQL),
     "feed_quality_by_source": (feed.feed_quality_by_source_job, feed.FEED_QUALITY_BY_SOURCE_SQL),
 }
