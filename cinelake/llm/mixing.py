@@ -5,8 +5,9 @@ mix takes whole passes over the source, then its first documents until the
 budget is spent; the document at the border gives just its first words. Because
 the order is that of the hash, one border hash a source is all that's needed to
 say what is taken: the hash range is cut into slices, slice totals give the
-prefix sums, and only the slice with the border is looked at row by row. So a
-source that holds most rows is no hotter than others, and texts never move.
+prefix sums, and only the slice with the border is looked at row by row. The
+table of borders, one row a source, is broadcast unless it is too large, so
+texts stay where they are however many rows their source holds.
 
 Null and empty texts have size 0. A null source is a source of its own. Rows
 that repeat another one in every respect share a hash and are cut alike.
@@ -96,12 +97,22 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _stored_borders(sized: DataFrame, weights) -> DataFrame:
+    """:func:`borders` as a small table of known size.
+
+    Spark broadcasts it if it is below the session's limit, so documents needn't move to their source's row.
+    """
+    path = fresh_dir(sized.sparkSession, "mix-borders")
+    borders(sized, weights).write.parquet(path)
+    return sized.sparkSession.read.parquet(path)
+
+
 def mix_shares(docs: DataFrame, weights=cyclic_weights, seed: int = 0) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes of it."""
     sized = _sized(docs, seed)
     taken = F.col("size") * F.col("passes") + F.when(F.col("order") < F.col("border"), F.col("size")).when(F.col("order") == F.col("border"), F.col("part")).otherwise(0)
     return (
-        sized.alias("d").join(borders(sized, weights).alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")))
+        sized.alias("d").join(_stored_borders(sized, weights).alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")))
         .select("doc_id", "size", "source_size", "target", taken.alias("taken"))
     )
 
@@ -112,7 +123,7 @@ def mix_documents(docs: DataFrame, weights=cyclic_weights, seed: int = 0) -> Dat
     The document at a source's border ends after the words that fit. Documents
     without words are taken as often as the others of their place.
     """
-    plan = borders(_sized(docs, seed), weights).select(F.col("source").alias("__source"), F.col("passes").alias("__passes"), F.col("border").alias("__border"), F.col("part").alias("__part"))
+    plan = _stored_borders(_sized(docs, seed), weights).select(F.col("source").alias("__source"), F.col("passes").alias("__passes"), F.col("border").alias("__border"), F.col("part").alias("__part"))
     rows = docs.withColumn("__order", _order(seed)).join(plan, F.col("source").eqNullSafe(F.col("__source")))
     cut = F.col("__order") == F.col("__border")
     copies = F.col("__passes") + F.when((F.col("__order") < F.col("__border")) | cut & (F.col("__part") > 0), 1).otherwise(0)
