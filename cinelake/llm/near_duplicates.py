@@ -1,7 +1,7 @@
 """Near-duplicate documents by circulant MinHash and exact verification.
 
-A document's set holds its distinct two-word shingles (A-Z lower-cased). One
-permutation spreads the shingles over a circle; a second one, shifted by one
+A document's set holds its distinct shingles of five words, or another number of
+them, with A-Z lower-cased; a shorter text is one shingle. One permutation spreads the shingles over a circle; a second one, shifted by one
 step for each coordinate, ranks them, so a shingle's ranks in all coordinates
 are neighbours in one table and the signature is a running minimum of slices.
 Documents that agree in one of 64 bands of eight coordinates, and whose sets are
@@ -26,7 +26,7 @@ texts that have only a common passage in common don't.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +41,12 @@ from cinelake.workspace import fresh_dir
 COORDINATES, ROWS = 512, 8
 CIRCLE_BITS = 22
 PERCENT = 80
+#: Words of a shingle, unless the caller wants another number.
+WORDS = 5
 MOST_BITS = 88
 #: A bucket with more members than this after its first round is dealt anew by rare shingles.
 CROWD = 16
-#: Rows without an id are numbered from here, by their sets, so that copies share a number.
+#: Sets whose rows have no id, or one that another set has too, are numbered from here.
 STAND_IN = 1 << 62
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,15 +58,19 @@ def _ranks() -> np.ndarray:
     return np.ndarray(len(order), f"V{4 * COORDINATES}", np.concatenate([order, order[: COORDINATES - 1]]), strides=(4,))
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts in order, ascending in each, and where each text's begin."""
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of all texts' shingles of ``size`` words in order, ascending in each, and where each text's begin."""
     words = spans.find_words(data, offsets, lower=True)
-    first, hashes = spans.windows(words, 2)
+    first, hashes = spans.windows(words, size)
     text = words.text[first]
-    single = np.flatnonzero(np.bincount(words.text, minlength=len(offsets) - 1) == 1)
-    at = np.searchsorted(text, single)
-    lone = words.hash[np.searchsorted(words.text, single)]
-    hashes, text = np.insert(hashes, at, spans.mix(lone)), np.insert(text, at, single)
+    n_words = np.bincount(words.text, minlength=len(offsets) - 1)
+    short = np.flatnonzero((n_words > 0) & (n_words < size))
+    start, whole = np.searchsorted(words.text, short), np.zeros(len(short), np.uint64)
+    for k in range(size - 1):
+        more = n_words[short] > k
+        whole[more] = spans.mix(whole[more] * _BASE + words.hash[start[more] + k])
+    at = np.searchsorted(text, short)
+    hashes, text = np.insert(hashes, at, whole), np.insert(text, at, short)
     edges = np.searchsorted(text, np.arange(len(offsets)))
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         hashes[a:b].sort()
@@ -73,8 +79,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.searchsorted(text[new], np.arange(len(offsets)))
 
 
-def _signatures(data: np.ndarray, offsets: np.ndarray) -> list:
-    hashes, edges = shingle_sets(data, offsets)
+def _signatures(data: np.ndarray, offsets: np.ndarray, words: int) -> list:
+    hashes, edges = shingle_sets(data, offsets, words)
     sizes = np.diff(edges)
     n = len(sizes)
     text = np.repeat(np.arange(n), sizes)
@@ -104,7 +110,7 @@ _FIELDS = [
 ]
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The rows of ``pairs`` (src, dst, low, high) for whose sets src and dst reach the similarity; gives low and high."""
     a = texts.select(F.col("node").alias("src"), F.col("text").alias("one"))
     b = texts.select(F.col("node").alias("dst"), F.col("text").alias("other"))
@@ -116,7 +122,7 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for k in range(len(batch)):
                 texts = pa.concat_arrays([batch.column(2).slice(k, 1), batch.column(3).slice(k, 1)])
                 _, _, data, offsets = next(spans.slices(texts, 1 << 40))
-                hashes, edges = shingle_sets(data, offsets)
+                hashes, edges = shingle_sets(data, offsets, words)
                 shared = len(np.intersect1d(hashes[: edges[1]], hashes[edges[1] :], assume_unique=True))
                 keep[k] = 100 * shared >= PERCENT * (len(hashes) - shared)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["low", "high"]).filter(pa.array(keep))
@@ -138,7 +144,7 @@ def _leads() -> Column:
     return F.col("place") <= F.floor(F.col("size") / 9) + 1
 
 
-def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, words: int, path: str) -> DataFrame:
     """The documents of ``crowd`` (node, size, sketch) in one bucket for each of their rarest shingles.
 
     Any order of shingles that is the same for all documents finds all links;
@@ -147,7 +153,7 @@ def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, path: str) -> DataFram
     """
 
     def sets(data: np.ndarray, offsets: np.ndarray) -> list:
-        hashes, edges = shingle_sets(data, offsets)
+        hashes, edges = shingle_sets(data, offsets, words)
         return [pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(hashes.view(np.int64)))]
 
     field = T.StructField("items", T.ArrayType(T.LongType()))
@@ -163,7 +169,7 @@ def _by_rare_shingles(crowd: DataFrame, texts: DataFrame, path: str) -> DataFram
     return placed.join(useful, "bucket").join(crowd, "node").select("bucket", "node", "size", "sketch", "place")
 
 
-def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, words: int, path: str) -> DataFrame:
     """Components (id, component) of the similarity links among bucket members (bucket, node, size, sketch)."""
     columns = ["bucket", "node", "size", "sketch", "place"]
     components = texts.select(F.col("node").alias("id"), F.col("node").alias("component")).where(F.lit(False))
@@ -182,7 +188,7 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
         if named.isEmpty():
             if crowd is None or crowd.isEmpty():
                 return components
-            members, crowd = _by_rare_shingles(crowd, texts, path), None
+            members, crowd = _by_rare_shingles(crowd, texts, words, path), None
             turn, centres = turn + 1, 16
             continue
         place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node", F.lit(turn)), "node"))
@@ -197,7 +203,7 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
         pairs = named.join(chosen, "bucket").where((F.col("label") != F.col("centre_label")) & close & (apart <= MOST_BITS)).select(*ends, *labels)
         pairs.distinct().join(tested, ["src", "dst"], "left_anti").write.parquet(f"{path}/pairs-{turn}")
         pairs = spark.read.parquet(f"{path}/pairs-{turn}")
-        _similar(pairs, texts).write.parquet(f"{path}/links-{turn}")
+        _similar(pairs, texts, words).write.parquet(f"{path}/links-{turn}")
         tested = tested.union(pairs.select("src", "dst"))
         _merged(components, spark.read.parquet(f"{path}/links-{turn}")).write.parquet(f"{path}/components-{turn}")
         components = spark.read.parquet(f"{path}/components-{turn}")
@@ -205,55 +211,78 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, path: str)
         turn, centres = turn + 1, centres * 16
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def _number_apart(sets: DataFrame, path: str) -> DataFrame:
+    """``sets`` with a ``node`` of its own for each: where several have one doc_id, all but one get another number.
+
+    Those are few, so their table is small and joining it needs no shuffle.
+    """
+    own = F.struct("set_a", "set_b")
+    shared = sets.groupBy("node").agg(F.min(own).alias("keeps"), F.count("*").alias("n")).where("n > 1").select("node", "keeps")
+    moved = sets.join(shared, "node").where(own != F.col("keeps")).select("set_a", "set_b", _stand_in().alias("moved"))
+    moved.write.parquet(f"{path}/moved")
+    moved = sets.sparkSession.read.parquet(f"{path}/moved")
+    return sets.join(moved, ["set_a", "set_b"], "left").withColumn("node", F.coalesce("moved", "node"))
+
+
+def _stand_in() -> Column:
+    return F.col("set_a").bitwiseAND(F.lit(STAND_IN - 1).cast("long")).bitwiseOR(F.lit(STAND_IN).cast("long"))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): set size, component and whether it is the one to keep.
 
-    ``component_id`` is the smallest document id reachable over links. Texts
-    without words have an empty set and stand alone. Rows without an id link
-    like others; a group in which no row has one gets a number of at least
+    ``component_id`` is the smallest document id reachable over links between sets of
+    shingles of ``words`` words. Texts without words have an empty set and stand alone. Rows
+    without an id link like others; a group in which no row has one gets a number of at least
     ``STAND_IN`` as ``component_id``. Rows that share an id and a text get the same answer; if
-    they share just the id, each is judged by its own text.
+    they share just the id, each is judged by its own text. ``group`` tells apart groups that
+    then have the same ``component_id``; it is null for texts that stand alone for lack of words.
     """
     spark = docs.sparkSession
     path = fresh_dir(spark, "near-duplicates")
     keyed = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    signed = spans.map_texts(keyed.withColumn("text_hash", F.xxhash64("text")), _signatures, _FIELDS, ["doc_id", "text_hash"])
-    stand_in = F.col("set_a").bitwiseAND(F.lit(STAND_IN - 1).cast("long")).bitwiseOR(F.lit(STAND_IN).cast("long"))
-    node = F.coalesce("doc_id", stand_in)
-    signed.withColumn("node", node).write.parquet(f"{path}/signatures")
+    signed = spans.map_texts(keyed.withColumn("text_hash", F.xxhash64("text")), partial(_signatures, words=words), _FIELDS, ["doc_id", "text_hash"])
+    signed.withColumn("node", F.coalesce("doc_id", _stand_in())).write.parquet(f"{path}/signatures")
     signed = spark.read.parquet(f"{path}/signatures")
 
-    first = F.min(F.struct("node", "text_hash", F.col("n_shingles").alias("size"), "bands", "sketch")).alias("first")
+    first = F.min(F.struct("node", "text_hash", "doc_id", F.col("n_shingles").alias("size"), "bands", "sketch")).alias("first")
     sets = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(first)
     sets.select("set_a", "set_b", "first.*").write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    sets = _number_apart(spark.read.parquet(f"{path}/sets"), path)
     rows = sets.select("node", "size", F.posexplode("bands").alias("band", "value")).select("node", "size", F.xxhash64("band", "value").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     rows.join(shared, "bucket").join(sets.select("node", "sketch"), "node").select("bucket", "node", "size", "sketch").write.parquet(f"{path}/buckets")
     members = spark.read.parquet(f"{path}/buckets")
 
-    wanted = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_hash")
+    wanted = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_hash")
     source = keyed.withColumn("text_hash", F.xxhash64("text"))
-    with_ids = source.where("doc_id IS NOT NULL").join(wanted, (F.col("doc_id") == F.col("node")) & (source["text_hash"] == wanted["text_hash"]))
-    without = source.where("doc_id IS NULL").join(wanted.where(F.col("node") >= STAND_IN), "text_hash")
+    with_ids = source.where("doc_id IS NOT NULL").join(wanted, ["doc_id", "text_hash"])
+    without = source.where("doc_id IS NULL").drop("doc_id").join(wanted.where("doc_id IS NULL"), "text_hash")
     with_ids.select("node", "text").union(without.select("node", "text")).dropDuplicates(["node"]).write.parquet(f"{path}/texts")
-    components = _links(spark, members, spark.read.parquet(f"{path}/texts"), path)
+    components = _links(spark, members, spark.read.parquet(f"{path}/texts"), words, path)
 
-    named = sets.select("set_a", "set_b", F.col("node").alias("id")).join(components, "id", "left")
-    named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    named = sets.select("set_a", "set_b", F.col("node").alias("id"), "doc_id", "moved").join(components, "id", "left")
+    named = named.withColumn("group", F.coalesce("component", "id"))
+    ids = named.where("moved IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("moved_id"))
+    named = named.join(ids, "group", "left").select("set_a", "set_b", "group", F.least("group", "moved_id").alias("component"))
     found = signed.join(named, ["set_a", "set_b"], "left").withColumn("component_id", F.coalesce("component", "node"))
-    return found.select("doc_id", "text_hash", "n_shingles", "component_id", (F.col("node") == F.col("component_id")).alias("kept"))
+    return found.select("doc_id", "text_hash", "n_shingles", "component_id", (F.col("node") == F.col("component_id")).alias("kept"), "group")
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Rows of ``docs`` without near-duplicates of others: one row of each group stays."""
-    kept = near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+def drop_near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """Rows of ``docs`` without near-duplicates of others: one row of each group stays.
+
+    Of texts without words, one row stays for each id and text.
+    """
+    row = F.struct("doc_id", "text_hash")
+    kept = near_duplicate_groups(docs, words).where("kept").groupBy("group", F.when(F.col("group").isNull(), row)).agg(F.min(row).alias("row"))
+    kept = kept.select(F.col("row.doc_id").alias("__id"), F.col("row.text_hash").alias("__hash"))
     rows = docs.withColumn("__text_hash", F.xxhash64(F.col("text").cast("string")))
     rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left_semi")
     return rows.dropDuplicates(["doc_id", "__text_hash"]).drop("__text_hash")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document, and whether the document stays."""
-    groups = near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """The near-duplicate group of every document by pairs of words, and whether the document stays."""
+    groups = near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=2)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from cinelake.llm import repeated_passages
 from cinelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -14,8 +15,9 @@ from cinelake.llm.repeated_passages import without_repeats
 from texts import LOWER, SCHEMA, WORD, documents, unique_documents
 
 
-def groups(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
-    sets = {k: frozenset(zip(w, w[1:], strict=False)) or frozenset(w) for k, w in ((k, WORD.findall(t.translate(LOWER))) for k, t in texts.items())}
+def groups(texts: dict[int, str], size: int) -> dict[int, tuple[int, int]]:
+    words = {k: WORD.findall(t.translate(LOWER)) for k, t in texts.items()}
+    sets = {k: frozenset(tuple(w[i : i + size]) for i in range(max(len(w) - size + 1, min(len(w), 1)))) for k, w in words.items()}
     label = {k: k for k in texts}
     for a in texts:
         for b in texts:
@@ -25,9 +27,10 @@ def groups(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
     return {k: (len(sets[k]), label[k]) for k in texts}
 
 
-def test_near_duplicate_groups_match_all_pairs(spark):
-    found = near_duplicate_groups(documents(spark)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == groups(unique_documents())
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicate_groups_match_all_pairs(spark, size):
+    found = near_duplicate_groups(documents(spark), size).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found if r.doc_id is not None} == groups(unique_documents(), size)
     assert len(found) == documents(spark).count()
 
 
@@ -40,13 +43,25 @@ def test_documents_that_share_a_long_passage_are_linked_only_if_similar(spark):
     for k in range(300, 380):
         edits = set(pick.sample(range(150), pick.randint(1, 14)))
         texts[k] = " ".join(f"e{k}x{j}" if j in edits else word for j, word in enumerate(base))
-    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(texts)
+    found = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(texts, 2)
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(60)) for c in "xyz")
+    rows = [(7, one), (7, two), (7, two + " end"), (9, two + " tail"), (8, one + " tail"), (3, three), (8, three + " tail"), (None, two + " last")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicate_groups(docs).select("doc_id", "component_id", "kept").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [(7, 7, True), (7, 7, True), (7, 7, True), (9, 7, False), (8, 7, False), (3, 3, True), (8, 3, False), (None, 7, False)], key=repr
+    )
+    kept = [r.text for r in drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {t[0] for t in kept} == {"x", "y", "z"}
 
 
 def test_one_row_of_each_group_stays(spark):
     kept = [r.doc_id for r in drop_near_duplicates(documents(spark)).collect() if r.doc_id is not None]
-    assert sorted(kept) == sorted({c for _, c in groups(unique_documents()).values()})
+    assert sorted(kept) == sorted({c for _, c in groups(unique_documents(), 5).values()})
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
