@@ -15,7 +15,7 @@ from cinelake.plans.cleaning import clean_ratings
 from cinelake.sources import tables
 from cinelake.sources.parquet import read_table, write_table
 from cinelake.streaming import feed as feed_stream
-from cinelake.streaming import reports
+from cinelake.streaming import listings, reports
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -224,3 +224,41 @@ def test_sessions_spanning_time_slices_are_chained(spark):
         (2, base, base + dt.timedelta(minutes=30), 1, 1),
         (2, base + dt.timedelta(minutes=30), base + dt.timedelta(minutes=60), 1, 1),
     ]
+
+
+def test_events_wait_until_their_movie_is_listed(spark, scratch):
+    # made-up events and delta lines; movie 1 is in the catalog, 2 and 3 are listed later, 4 never
+    def at(day, hour=0):
+        return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    def event(feed_id, movie, received, op="delete"):
+        return (feed_id, 1, movie, None, op, at(1), received, None)
+
+    movies = spark.createDataFrame([(1,)], "movie_id long")
+    arrivals = [
+        ([event(1, 1, at(1)), event(2, 2, at(5, 3)), event(3, 2, at(6)), event(4, 4, at(2)), event(5, 3, at(1), "drop")],
+         [("catalog_delta_20260309_s01.csv", 2, "2,Late,"), ("notes.csv", 1, "4,Undated,")]),
+        ([event(2, 2, at(5, 1)), event(6, 3, at(7, 23)), event(7, 3, at(8))],
+         [("catalog_delta_20260306_s01.csv", 2, "2,First,"), ("catalog_delta_20260306_s01.csv", 3, "2,Second,"),
+          ("catalog_delta_20260308_s02.csv", 1, '3,"A, B",x'), ("catalog_delta_20261399_s01.csv", 1, "4,No such day,"), ("catalog_delta_20260301_s01.csv", 1, "4,")]),
+    ]
+    found = []
+    for order in (1, -1):
+        work = f"{scratch}/{order}"
+        for events, lines in arrivals[::order]:
+            spark.createDataFrame(events, schemas.RATING_FEED).write.mode("append").parquet(f"{work}/feed")
+            spark.createDataFrame(lines, schemas.CATALOG_LINES).write.mode("append").parquet(f"{work}/lines")
+            lines_stream = spark.readStream.schema(schemas.CATALOG_LINES).parquet(f"{work}/lines")
+            feed_stream.run_to_end(listings.log_listings(lines_stream, movies, work))
+            feed_stream.run_to_end(listings.hold_unlisted(feed_stream.read_feed_stream(spark, f"{work}/feed"), movies, work))
+        rows = listings.held_events(spark, work).select("feed_id", F.unix_seconds("received_at"), F.unix_seconds("released_at"), "title")
+        found.append(sorted(map(tuple, rows.collect())))
+        assert spark.read.parquet(f"{work}/quarantine_feed").count() == 1
+        reasons = [r.reason for r in spark.read.parquet(f"{work}/quarantine_catalog").collect()]
+        assert sorted(reasons) == ["invalid", "undated_file", "undated_file"]
+
+    def seconds(*when):
+        return int(at(*when).timestamp())
+
+    expected = [(2, seconds(5, 1), seconds(6), "Second"), (4, seconds(2), None, None), (6, seconds(7, 23), seconds(8), "A, B")]
+    assert found == [expected, expected]
