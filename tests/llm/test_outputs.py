@@ -66,6 +66,25 @@ def test_tables_are_drawn_from_their_exact_distribution():
     assert np.allclose(np.bincount(drawn, minlength=4)[1:] / 40_000, weights / weights.sum(), atol=0.01)
 
 
+@pytest.mark.parametrize("discount", [0.15, 0.5, 0.85])
+def test_tables_of_many_customers_follow_the_exact_distribution(discount):
+    random, most = np.random.Generator(np.random.PCG64(3)), 1500
+    tables = np.arange(1, most + 1)
+    ways = np.where(tables == 1, 0, -np.inf)  # log of the number of seatings, one customer more each time
+    for c in range(1, most):
+        stay = np.log(np.maximum(c - discount * tables, 1e-300))
+        ways = np.logaddexp(np.append(-np.inf, ways[:-1]), ways + stay)
+        if c + 1 in (65, 300, most):
+            for opening in (1e-4, 0.3, 4, 60, 2000):
+                weight = ways + tables * np.log(opening)
+                chance = np.exp(weight - weight.max())
+                mean = np.sum(chance * tables) / chance.sum()
+                spread = np.sqrt(np.sum(chance * (tables - mean) ** 2) / chance.sum())
+                drawn = sample_tables(np.full(4000, c + 1), np.full(4000, float(opening)), discount, random)
+                assert abs(drawn.mean() - mean) < max(0.02 * mean, 1), (c + 1, opening, mean, drawn.mean())
+                assert abs(drawn.std() - spread) < max(0.1 * spread, 0.5), (c + 1, opening, spread, drawn.std())
+
+
 def test_model_predicts_unseen_texts_better_than_frequencies(spark):
     pairs = [(k, " ".join((("ab", "cd")[k % 2] + str((k * j) % 17)) for j in range(60)) + ".", ("x", "y")[k % 2]) for k in range(200)]
     docs = spark.createDataFrame([*pairs, (500, None, None), (501, "never seen", "z")], "doc_id long, text string, lang string")
