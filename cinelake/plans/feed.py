@@ -232,10 +232,12 @@ def replace_touched(
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
-    """Per movie: ``vote_count`` and ``rating_total``, the state kept between merges."""
-    return ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("vote_count"), F.sum("rating").alias("rating_total")
-    )
+    """Per movie: ``vote_count`` and ``rating_total``, the state kept between merges.
+
+    Totals are decimals, so that adding and taking away ratings over many merges leaves no error.
+    """
+    total = F.sum(F.col("rating").cast("decimal(20,15)")).cast("decimal(38,15)")
+    return ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("vote_count"), total.alias("rating_total"))
 
 
 def update_totals(previous: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -245,9 +247,7 @@ def update_totals(previous: DataFrame, before: DataFrame, after: DataFrame) -> D
     the merge; the untouched history is never rescanned. Movies left without
     ratings drop out.
     """
-    minus = before.groupBy("movie_id").agg(
-        (-F.count(F.lit(1))).alias("vote_count"), (-F.sum("rating")).alias("rating_total")
-    )
+    minus = movie_totals(before).select("movie_id", (-F.col("vote_count")).alias("vote_count"), (-F.col("rating_total")).alias("rating_total"))
     plus = movie_totals(after)
     merged = previous.select("movie_id", "vote_count", "rating_total").unionByName(minus).unionByName(plus)
     summed = merged.groupBy("movie_id").agg(
@@ -259,7 +259,7 @@ def update_totals(previous: DataFrame, before: DataFrame, after: DataFrame) -> D
 def totals_to_stats(totals: DataFrame) -> DataFrame:
     """(movie_id, vote_count, avg_rating) from kept totals."""
     return totals.select(
-        "movie_id", "vote_count", (F.col("rating_total") / F.col("vote_count")).alias("avg_rating")
+        "movie_id", "vote_count", (F.col("rating_total").cast("double") / F.col("vote_count")).alias("avg_rating")
     )
 
 

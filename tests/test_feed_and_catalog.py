@@ -314,3 +314,14 @@ def test_very_long_quoted_titles_parse_and_unclosed_ones_do_not(spark):
     rows, bad = catalog.parse_catalog_lines(spark.createDataFrame([("f", k + 2, x) for k, x in enumerate(lines)], "file_name string, line_no long, line string"))
     assert {r.movie_id: len(r.title) for r in rows.collect()} == {1: 100_000, 2: 10_000}
     assert [r.line_no for r in bad.collect()] == [4]
+
+
+def test_totals_stay_exact_over_many_merges(spark):
+    kept = spark.createDataFrame([(1, 1, 0.7)], "user_id long, movie_id long, rating double")
+    passing = spark.createDataFrame([(2, 1, 3.7), (3, 1, 2.3)], "user_id long, movie_id long, rating double")
+    none = passing.limit(0)
+    totals = feed.movie_totals(kept)
+    for _ in range(3):
+        totals = feed.update_totals(feed.update_totals(totals, none, passing), passing, none)
+    assert totals.exceptAll(feed.movie_totals(kept)).isEmpty()
+    assert feed.totals_to_stats(totals).first().avg_rating == 0.7
