@@ -176,6 +176,20 @@ def test_biases_of_a_dense_table_solve_the_normal_equations(spark):
     assert all(abs(found["movie", m] - exact[users + m]) < 1e-3 for m in range(movies))
 
 
+def test_biases_of_two_separate_audiences_need_few_steps(spark):
+    rows = [(100 * a + u, 60 * a + m, 2.0 + 2 * a + (u * m) % 3 / 2) for a in range(2) for u in range(100) for m in range(60)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    found = {(x.entity, x.id): x.bias for x in models.baseline_biases(ratings, max_iter=20).collect()}
+    assert len(found) == 320
+    mean = sum(r for *_, r in rows) / len(rows)
+    for user in (0, 150):
+        own = [r - mean - found["movie", m] for u, m, r in rows if u == user]
+        assert abs(found["user", user] - sum(own) / (10 + len(own))) < 1e-6
+    for movie in (0, 100):
+        own = [r - mean - found["user", u] for u, m, r in rows if m == movie]
+        assert abs(found["movie", movie] - sum(own) / (10 + len(own))) < 1e-4
+
+
 def test_recommendations_accept_every_id_and_fill_short_lists(spark):
     ratings = spark.createDataFrame([(u, m, float((u + m) % 5 + 1)) for u in (-7, 3, 1 << 40) for m in (-1, 2, 5, 1 << 35, (1 << 35) + 1)], "user_id long, movie_id long, rating double")
     movies = spark.createDataFrame([(m,) for m in (-1, 2, 5, 900, 901, 902)], "movie_id long")
