@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import tempfile
 
 import numpy as np
 from support import data_dir
@@ -190,6 +192,23 @@ def test_biases_of_two_separate_audiences_need_few_steps(spark):
         assert abs(found["movie", movie] - sum(own) / (10 + len(own))) < 1e-4
 
 
+def _ratings_leaving_a_trace(spark, scratch):
+    """Ratings that leave a file in ``scratch`` each time they are computed."""
+
+    def trace(batches):
+        tempfile.mkstemp(dir=scratch)
+        yield from batches
+
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(20) for m in range(10)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double").coalesce(1)
+    return ratings.mapInArrow(trace, ratings.schema)
+
+
+def test_held_out_error_computes_the_ratings_once(spark, scratch):
+    assert models.holdout_error(_ratings_leaving_a_trace(spark, scratch)).first().n_train == 160
+    assert len(os.listdir(scratch)) == 1
+
+
 def test_recommendations_accept_every_id_and_fill_short_lists(spark):
     ratings = spark.createDataFrame([(u, m, float((u + m) % 5 + 1)) for u in (-7, 3, 1 << 40) for m in (-1, 2, 5, 1 << 35, (1 << 35) + 1)], "user_id long, movie_id long, rating double")
     movies = spark.createDataFrame([(m,) for m in (-1, 2, 5, 900, 901, 902)], "movie_id long")
