@@ -209,6 +209,12 @@ def test_held_out_error_computes_the_ratings_once(spark, scratch):
     assert len(os.listdir(scratch)) == 1
 
 
+def test_feed_predictions_compute_the_history_once(spark, scratch):
+    feed = tables.rating_feed(spark, data_dir("sf0.001")).limit(20)
+    models.predict_feed(_ratings_leaving_a_trace(spark, scratch), feed).collect()
+    assert len(os.listdir(scratch)) == 1
+
+
 def test_recommendations_accept_every_id_and_fill_short_lists(spark):
     ratings = spark.createDataFrame([(u, m, float((u + m) % 5 + 1)) for u in (-7, 3, 1 << 40) for m in (-1, 2, 5, 1 << 35, (1 << 35) + 1)], "user_id long, movie_id long, rating double")
     movies = spark.createDataFrame([(m,) for m in (-1, 2, 5, 900, 901, 902)], "movie_id long")
