@@ -74,14 +74,15 @@ def publish(spark: SparkSession, root: str, based_on: Version, run: str) -> None
 def write_parts(df: DataFrame, root: str, table: str, run: str, column: str | None = None) -> set[tuple[str | None, str]]:
     """Write ``df`` into the run's own folders of a table, which readers don't see yet.
 
-    Returns the folders, one for each value of ``column`` that has rows. A table without such
+    Each task writes its own rows, so ``column`` should have few values.
+    Returns the folders, one for each value that has rows. A table without such
     a column gets one folder, also if it is empty.
     """
     path = f"{root}/{table}"
     if column is None:
         df.write.parquet(f"{path}/run={run}")
         return {(None, run)}
-    df.withColumn("run", F.lit(run)).hint("rebalance", column).write.mode("append").partitionBy(column, "run").parquet(path)
+    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy(column, "run").parquet(path)
     schema = T.StructType([*df.schema.fields, T.StructField("run", T.StringType())])
     written = df.sparkSession.read.schema(schema).parquet(path).where(F.col("run") == run)
     return {(row.part, run) for row in written.select(F.col(column).cast("string").alias("part")).distinct().collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelake import schemas
 from cinelake.plans import analytics, medallion, profiling
-from cinelake.plans.cleaning import clean_movies, clean_ratings
+from cinelake.plans.cleaning import clean_movies, clean_ratings, quarantine_ratings
 from cinelake.sources import csv, tables
 from cinelake.sources.parquet import publish_single_file, read_table, write_table
 
@@ -21,6 +21,13 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_quarantine_shuffles_ratings_once(spark):
+    rows = [(1, 1, 3.0, 5), (1, 1, 3.0, 5), (1, 1, 4.0, 4), (2, 1, 3.0, None), (2, 1, 9.0, 1)]
+    dropped = quarantine_ratings(spark.createDataFrame(rows, schemas.RATINGS))
+    assert executed_plan(dropped).split("Initial Plan")[0].count("Exchange ") == 1
+    assert sorted((r.user_id, r.rating, r.reason) for r in dropped.collect()) == [(1, 3.0, "duplicate"), (1, 4.0, "duplicate"), (2, 9.0, "out_of_range")]
+
+
 def test_csv_round_trip_keeps_quotes_commas_spaces_and_unicode(spark, scratch):
     rows = [
         (3, 'Say "Hi", Bob (1992)', "Y"),
