@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake import schemas, workspace
+from cinelake.functions import from_epoch
 from cinelake.operators import with_position
 from cinelake.operators.caching import shared
 from cinelake.plans import analytics, rating_log
@@ -26,6 +27,7 @@ from cinelake.plans.cleaning import clean_movies, clean_ratings, quarantine_movi
 from cinelake.plans.feed import KEYS, valid_events, validate_feed
 from cinelake.plans.medallion import GOLD_TABLES, SILVER_MOVIES, SILVER_RATINGS, gold_from_parts
 from cinelake.sources import csv, tables
+from cinelake.sources.parquet import stored
 from cinelake.sources.versions import Version, current, new_run, publish, read_parts, write_parts
 
 RATING_LOG = "rating_log"
@@ -69,17 +71,20 @@ def publish_batch(spark: SparkSession, raw_movies: DataFrame, raw_ratings: DataF
     return current(spark, root)
 
 
-def _replace_ratings(spark: SparkSession, root: str, version: Version, run: str, old: DataFrame, new: DataFrame) -> None:
-    """Replace the Silver rows ``old`` by ``new``, writing only partitions that lose or gain a row."""
+def _replace_ratings(spark: SparkSession, root: str, version: Version, run: str, states: DataFrame) -> None:
+    """Bring Silver from the old to the new ``states`` of some keys, writing only partitions that lose or gain a row."""
+    old, new = (F.struct(F.col(f"{x}.rating"), F.unix_seconds(f"{x}.changed_at")) for x in ("old", "new"))
+    moved = states.where(~old.eqNullSafe(new)).select(F.explode(F.array("old.rating", "new.rating")).alias("rating"))
     # partition values: one for each distinct rating
-    moved = old.exceptAll(new).select("rating").union(new.exceptAll(old).select("rating"))
-    changed = [r.rating for r in moved.distinct().collect()]
+    changed = [r.rating for r in moved.where(F.col("rating").isNotNull()).distinct().collect()]
     if not changed:
         return
     within = F.col("rating").isin(changed)
-    touched = old.select(*KEYS).union(new.select(*KEYS)).distinct()
-    stay = read(spark, root, SILVER_RATINGS, version).where(within).join(touched, KEYS, "left_anti")
-    written = write_parts(stay.select(*old.columns).unionByName(new.where(within)), root, SILVER_RATINGS, run, "rating")
+    gone = rating_log.side(states, "old").select(*KEYS)
+    # the time follows from the seconds, so it needn't be shuffled
+    stay = read(spark, root, SILVER_RATINGS, version).where(within).drop("rated_at").join(gone, KEYS, "left_anti").withColumn("rated_at", from_epoch("epoch_s"))
+    fresh = stay.unionByName(rating_log.side(states, "new").where(within)).select(*schemas.SILVER_RATINGS_COLUMNS)
+    written = write_parts(fresh, root, SILVER_RATINGS, run, "rating")
     version.parts[SILVER_RATINGS] = {p for p in version.parts.get(SILVER_RATINGS, set()) if float(p[0]) not in changed} | written
 
 
@@ -88,16 +93,16 @@ def publish_feed(spark: SparkSession, feed: DataFrame, root: str, gold: bool = T
 
     Merging a feed again, or in pieces and in any order, gives the same tables.
     """
-    workspace.ensure_checkpoint_dir(spark)
     version, run = current(spark, root), new_run()
     write_parts(validate_feed(feed).where(F.col("reason").isNotNull()), root, "quarantine_feed", run)
-    events = rating_log.event_entries(valid_events(feed)).checkpoint()
+    events = stored(rating_log.event_entries(valid_events(feed)), "events")
     touched = events.select(*KEYS).distinct()
-    past = read(spark, root, RATING_LOG, version).join(touched, KEYS, "left_semi").checkpoint()
+    past = stored(read(spark, root, RATING_LOG, version).join(touched, KEYS, "left_semi"), "past-entries")
     fresh = events.join(past.select("feed_id"), "feed_id", "left_anti").select(*events.columns)
-    old = read(spark, root, SILVER_RATINGS, version).join(touched, KEYS, "left_semi").select(*schemas.SILVER_RATINGS_COLUMNS).checkpoint()
-    new = rating_log.silver_rows(rating_log.latest_entries(past.unionByName(fresh))).checkpoint()
-    _replace_ratings(spark, root, version, run, old, new)
+    # Silver is what the log's latest entries say, so the rows to replace needn't be looked up there
+    both = past.withColumn("known", F.lit(True)).unionByName(fresh.withColumn("known", F.lit(False)))
+    states = stored(rating_log.latest_before_and_after(both, F.col("known"), F.lit(True)), "merged-ratings")
+    _replace_ratings(spark, root, version, run, states)
     version.parts[RATING_LOG] = version.parts.get(RATING_LOG, set()) | write_parts(fresh, root, RATING_LOG, run, "source")
     if gold:
         _write_gold(spark, root, version, run)
@@ -113,18 +118,16 @@ def retract_source(spark: SparkSession, root: str, source: str) -> DataFrame:
     so later merges don't bring them back, and retracting again changes nothing. Returns
     (user_id, movie_id, old_rating, new_rating) for each rating that changes in value or time.
     """
-    workspace.ensure_checkpoint_dir(spark)
     version, run = current(spark, root), new_run()
     log = read(spark, root, RATING_LOG, version)
-    touched = log.where(F.col("source") == source).select(*KEYS).distinct().checkpoint()
-    kept = log.where(~F.col("source").eqNullSafe(F.lit(source))).join(touched, KEYS, "left_semi")
-    old = read(spark, root, SILVER_RATINGS, version).join(touched, KEYS, "left_semi").select(*schemas.SILVER_RATINGS_COLUMNS).checkpoint()
-    new = rating_log.silver_rows(rating_log.latest_entries(kept)).checkpoint()
-    _replace_ratings(spark, root, version, run, old, new)
+    touched = log.where(F.col("source") == source).select(*KEYS).distinct()
+    kept = ~F.col("source").eqNullSafe(F.lit(source))
+    states = stored(rating_log.latest_before_and_after(log.join(touched, KEYS, "left_semi"), F.lit(True), kept), "merged-ratings")
+    _replace_ratings(spark, root, version, run, states)
     version.parts[RATING_LOG] = {p for p in version.parts.get(RATING_LOG, set()) if p[0] != source}
     _write_gold(spark, root, version, run)
     publish(spark, root, version, run)
-    return rating_differences(old, new)
+    return rating_differences(rating_log.side(states, "old"), rating_log.side(states, "new"))
 
 
 def rating_differences(old: DataFrame, new: DataFrame) -> DataFrame:

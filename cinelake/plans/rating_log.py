@@ -57,6 +57,19 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return won.select(*KEYS, "w.changed_at", "w.feed_id", "w.rating", "w.source")
 
 
+def latest_before_and_after(entries: DataFrame, before: Column, after: Column) -> DataFrame:
+    """For each user and movie the entry that counts among those ``before`` a change of the log and those ``after`` it.
+
+    Columns ``old`` and ``new`` are entries without their keys, null where there is none; see :func:`side`.
+    """
+    return entries.groupBy(*KEYS).agg(F.max(F.when(before, _precedence())).alias("old"), F.max(F.when(after, _precedence())).alias("new"))
+
+
+def side(states: DataFrame, name: str) -> DataFrame:
+    """The Silver ratings that the entries in column ``old`` or ``new`` stand for."""
+    return silver_rows(states.where(F.col(name).isNotNull()).select(*KEYS, f"{name}.*"))
+
+
 def silver_rows(latest: DataFrame) -> DataFrame:
     """Silver ratings from the entries that count: whole seconds, no row for a delete."""
     epoch = F.unix_seconds("changed_at")
