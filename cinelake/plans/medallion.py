@@ -74,7 +74,8 @@ def bronze_to_silver_movies(raw: DataFrame, root: str, quarantine: bool = True)
 def bronze_to_silver_ratings(raw: DataFrame, root: str, quarantine: bool = True) -> None:
     """Validate, deduplicate and write Silver ratings partitioned by rating value."""
     clean = clean_ratings(raw).select(*schemas.SILVER_RATINGS_COLUMNS)
-    write_table(clean, table_path(root, SILVER_RATINGS), partition_by="rating")
+    # few rating values: each task writes its own rows, without another shuffle
+    write_table(clean, table_path(root, SILVER_RATINGS), partition_by="rating", balance=False)
     if quarantine:
         write_table(quarantine_ratings(raw), table_path(root, QUARANTINE_RATINGS))
 

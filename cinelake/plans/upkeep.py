@@ -52,7 +52,7 @@ def erase_users(spark: SparkSession, root: str, users: DataFrame, **thresholds)
         table = medallion.read_silver_ratings(spark, root) if name == medallion.SILVER_RATINGS else spark.read.parquet(path)
         write_table(table.join(gone, "user_id", "left_anti").select(*table.columns), f"{staged}/{name}")
         kept = spark.read.schema(table.schema).parquet(f"{staged}/{name}")
-        write_table(kept, path, partition_by="rating" if name == medallion.SILVER_RATINGS else None)
+        write_table(kept, path, partition_by="rating" if name == medallion.SILVER_RATINGS else None, balance=False)
     medallion.silver_to_gold(spark, root, **thresholds)
     # the list of erased users would name them, too
     write_table(gone.limit(0), f"{staged}/users")

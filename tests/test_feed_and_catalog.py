@@ -9,7 +9,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from cinelake import schemas
+from cinelake import schemas, workspace
 from cinelake.plans import catalog, feed
 from cinelake.plans.cleaning import clean_movies, clean_ratings
 from cinelake.sources.parquet import read_table, write_table
@@ -120,6 +120,15 @@ def test_partition_refresh_rewrites_only_changed_partitions(spark, scratch):
     assert sorted(glob.glob(f"{path}/rating=3.0/*.parquet") + glob.glob(f"{path}/rating=5.0/*.parquet")) == untouched
 
 
+def test_a_merge_makes_no_copy_of_ratings_that_stay(spark, scratch):
+    path, kept = f"{scratch}/silver-large", f"{workspace.shared_root(spark)}/cinelake/*"
+    write_table(history_df(spark, [(u, 1, 3.0, u) for u in range(500)]).select(*schemas.SILVER_RATINGS_COLUMNS), path, partition_by="rating")
+    before = set(glob.glob(kept))
+    assert feed.refresh_rating_partitions(spark, path, feed_df(spark, [(1, 7, 1, 4.0, "rate", at(10), at(11))])) == [3.0, 4.0]
+    assert sum(spark.read.parquet(folder).count() for folder in set(glob.glob(kept)) - before) < 10
+    assert {r.rating: r["count"] for r in read_table(spark, path, schemas.SILVER_RATINGS).groupBy("rating").count().collect()} == {3.0: 499, 4.0: 1}
+
+
 def test_increments_equal_one_merge_within_a_second_and_at_equal_times(spark, scratch):
     history = history_df(spark, [(1, 1, 2.0, int((T0 - dt.datetime(1970, 1, 1)).total_seconds()))])
     later, earlier = at(10) + dt.timedelta(milliseconds=700), at(10) + dt.timedelta(milliseconds=300)
