@@ -9,7 +9,7 @@ from support import data_dir, plain_rows
 from pyspark.sql import functions as F
 
 from cinelake import schemas
-from cinelake.plans import analytics, medallion, profiling
+from cinelake.plans import analytics, features, medallion, profiling
 from cinelake.plans.cleaning import clean_movies, clean_ratings, quarantine_ratings
 from cinelake.sources import csv, tables
 from cinelake.sources.parquet import publish_single_file, read_table, write_table
@@ -275,3 +275,11 @@ def test_titles_with_line_breaks_survive_csv(spark, scratch):
     movies = spark.createDataFrame([(k, t, "g") for k, t in enumerate(titles)], "movie_id long, title string, genres string")
     csv.write_movies_csv(movies, f"{scratch}/csv")
     assert [r.title for r in csv.read_movies_csv(spark, f"{scratch}/csv", multi_line=True).orderBy("movie_id").collect()] == titles
+
+
+def test_features_deal_the_ratings_out_twice(spark):
+    tables_dir = data_dir("sf0.001")
+    plan = executed_plan(features.rating_features_as_of_job(spark, tables_dir)).split("Initial Plan")[0]
+    # the catalog is never dealt out by user, and the ratings are read once
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert plan.count("FileScan parquet [user_id") == 1
