@@ -91,3 +91,19 @@ def test_segments_are_tight_and_users_belong_to_the_nearest(spark):
     assert (mine > distance.min(axis=1) + 1e-12).mean() <= 0.01
     assert mine.sum() <= 0.8 * ((profile - profile.mean(axis=0)) ** 2).sum()
     assert {r.segment: r.users for r in segments.select("segment", F.col("users")).collect()} == {k + 1: int((own == k).sum()) for k in range(8)}
+
+
+def test_segments_compute_the_ratings_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    movies = clean_movies(spark.createDataFrame([(1, "One", "A"), (2, "Two", "B"), (3, "Three", "A|B")], schemas.MOVIES))
+    rows = [(user, 1 + (user + k) % (1 + user % 3), 3.0, k) for user in range(12) for k in range(5)]
+    ratings = spark.createDataFrame(rows, schemas.RATINGS)
+    users, _ = features.taste_segments(ratings.mapInArrow(counted, ratings.schema), movies, k=2, seeds=1)
+    assert users.count() == 12
+    assert read.value == len(rows)
