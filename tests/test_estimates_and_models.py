@@ -220,3 +220,22 @@ def test_recommendations_accept_every_id_and_fill_short_lists(spark):
     movies = spark.createDataFrame([(m,) for m in (-1, 2, 5, 900, 901, 902)], "movie_id long")
     found = models.recommend_unrated(ratings, movies, top=2).collect()
     assert sorted((r.user_id, r.rec_rank, r.movie_id) for r in found) == [(u, k, 899 + k) for u in (-7, 3, 1 << 40) for k in (1, 2)]
+
+
+def test_best_unrated_movies_are_found_in_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(models, "BLOCK_USERS", 100)
+    monkeypatch.setattr(models, "BLOCK_MOVIES", 7000)
+    random = np.random.default_rng(5)
+    own, theirs = random.normal(size=(300, 4)).astype(np.float32), (random.normal(size=(20_000, 4)) * random.random((20_000, 1))).astype(np.float32)
+    scores = own @ theirs.T
+    # everyone has rated their three favourites
+    rated = np.argsort(-scores, axis=1)[:, :3]
+    users = spark.createDataFrame([(k, own[k].tolist(), rated[k].tolist()) for k in range(300)], "user_no int, features array<float>, rated array<int>")
+    movies = spark.createDataFrame([(k, theirs[k].tolist()) for k in range(20_000)], "movie_no int, features array<float>")
+    found = {}
+    for r in models.best_unrated(users, movies, 5).collect():
+        found.setdefault(r.user_no, []).append((-r.score, r.movie_no))
+    # a user gets no more than five movies from each of the three blocks
+    assert max(map(len, found.values())) <= 15
+    expect = np.argsort(-scores, axis=1)[:, 3:8]
+    assert all([m for _, m in sorted(found[k])[:5]] == expect[k].tolist() for k in range(300))
