@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.sources.parquet import COMPRESSION
+
 VERSIONS = "versions"
 ENTRIES = T.StructType(
     [
@@ -80,9 +82,9 @@ def write_parts(df: DataFrame, root: str, table: str, run: str, column: str | No
     """
     path = f"{root}/{table}"
     if column is None:
-        df.write.parquet(f"{path}/run={run}")
+        df.write.parquet(f"{path}/run={run}", compression=COMPRESSION)
         return {(None, run)}
-    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy(column, "run").parquet(path)
+    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy(column, "run").parquet(path, compression=COMPRESSION)
     schema = T.StructType([*df.schema.fields, T.StructField("run", T.StringType())])
     written = df.sparkSession.read.schema(schema).parquet(path).where(F.col("run") == run)
     return {(row.part, run) for row in written.select(F.col(column).cast("string").alias("part")).distinct().collect()}

@@ -126,6 +126,8 @@ def test_a_merge_makes_no_copy_of_ratings_that_stay(spark, scratch):
     before = set(glob.glob(kept))
     assert feed.refresh_rating_partitions(spark, path, feed_df(spark, [(1, 7, 1, 4.0, "rate", at(10), at(11))])) == [3.0, 4.0]
     assert sum(spark.read.parquet(folder).count() for folder in set(glob.glob(kept)) - before) < 10
+    # the instants follow from the seconds, so the merge's own files don't repeat them
+    assert not [f for f in set(glob.glob(kept)) - before if "rated_at" in spark.read.parquet(f).columns]
     assert {r.rating: r["count"] for r in read_table(spark, path, schemas.SILVER_RATINGS).groupBy("rating").count().collect()} == {3.0: 499, 4.0: 1}
 
 
