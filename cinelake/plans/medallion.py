@@ -31,8 +31,10 @@ from cinelake.plans.cleaning import (
     CLEAN_RATINGS_SQL,
     clean_movies,
     clean_ratings,
+    first_ratings,
     quarantine_movies,
     quarantine_ratings,
+    ranked_ratings,
 )
 from cinelake.sources import csv, tables
 from cinelake.sources.parquet import publish_single_file, read_table, write_table
@@ -73,11 +75,17 @@ def bronze_to_silver_movies(raw: DataFrame, root: str, quarantine: bool = True)
 
 def bronze_to_silver_ratings(raw: DataFrame, root: str, quarantine: bool = True) -> None:
     """Validate, deduplicate and write Silver ratings partitioned by rating value."""
-    clean = clean_ratings(raw).select(*schemas.SILVER_RATINGS_COLUMNS)
-    # few rating values: each task writes its own rows, without another shuffle
-    write_table(clean, table_path(root, SILVER_RATINGS), partition_by="rating", balance=False)
-    if quarantine:
-        write_table(quarantine_ratings(raw), table_path(root, QUARANTINE_RATINGS))
+
+    def write_silver(clean: DataFrame) -> None:
+        # few rating values: each task writes its own rows, without another shuffle
+        write_table(clean.select(*schemas.SILVER_RATINGS_COLUMNS), table_path(root, SILVER_RATINGS), partition_by="rating", balance=False)
+
+    if not quarantine:
+        write_silver(clean_ratings(raw))
+        return
+    with shared(ranked_ratings(raw)) as ranked:
+        write_silver(first_ratings(ranked))
+        write_table(quarantine_ratings(raw, ranked=ranked), table_path(root, QUARANTINE_RATINGS))
 
 
 def gold_results(

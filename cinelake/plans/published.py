@@ -23,7 +23,7 @@ from cinelake.functions import from_epoch
 from cinelake.operators import with_position
 from cinelake.operators.caching import shared
 from cinelake.plans import analytics, rating_log
-from cinelake.plans.cleaning import clean_movies, clean_ratings, quarantine_movies, quarantine_ratings
+from cinelake.plans.cleaning import clean_movies, first_ratings, quarantine_movies, quarantine_ratings, ranked_ratings
 from cinelake.plans.feed import KEYS, valid_events, validate_feed
 from cinelake.plans.medallion import GOLD_TABLES, SILVER_MOVIES, SILVER_RATINGS, gold_from_parts
 from cinelake.sources import csv, tables
@@ -57,12 +57,12 @@ def _write_gold(spark: SparkSession, root: str, version: Version, run: str) -> N
 def publish_batch(spark: SparkSession, raw_movies: DataFrame, raw_ratings: DataFrame, root: str, gold: bool = True) -> Version:
     """Raw tables to Silver and Gold as one new version; whatever else lies under ``root`` is left alone."""
     version, run = current(spark, root), new_run()
-    version.parts = {
-        SILVER_MOVIES: write_parts(clean_movies(raw_movies), root, SILVER_MOVIES, run),
-        SILVER_RATINGS: write_parts(clean_ratings(raw_ratings).select(*schemas.SILVER_RATINGS_COLUMNS), root, SILVER_RATINGS, run, "rating"),
-    }
+    version.parts = {SILVER_MOVIES: write_parts(clean_movies(raw_movies), root, SILVER_MOVIES, run)}
     write_parts(quarantine_movies(raw_movies), root, "quarantine_movies", run)
-    write_parts(quarantine_ratings(raw_ratings), root, "quarantine_ratings", run)
+    with shared(ranked_ratings(raw_ratings)) as ranked:
+        clean = first_ratings(ranked).select(*schemas.SILVER_RATINGS_COLUMNS)
+        version.parts[SILVER_RATINGS] = write_parts(clean, root, SILVER_RATINGS, run, "rating")
+        write_parts(quarantine_ratings(raw_ratings, ranked=ranked), root, "quarantine_ratings", run)
     log = rating_log.history_entries(read(spark, root, SILVER_RATINGS, version))
     version.parts[RATING_LOG] = write_parts(log, root, RATING_LOG, run, "source")
     if gold:

@@ -9,8 +9,9 @@ from support import data_dir, plain_rows
 from pyspark.sql import functions as F
 
 from cinelake import schemas
+from cinelake.operators.caching import shared
 from cinelake.plans import analytics, features, medallion, profiling
-from cinelake.plans.cleaning import clean_movies, clean_ratings, quarantine_ratings
+from cinelake.plans.cleaning import clean_movies, clean_ratings, first_ratings, quarantine_ratings, ranked_ratings
 from cinelake.sources import csv, tables
 from cinelake.sources.parquet import publish_single_file, read_table, write_table
 
@@ -277,6 +278,19 @@ def test_titles_with_line_breaks_survive_csv(spark, scratch):
     assert [r.title for r in csv.read_movies_csv(spark, f"{scratch}/csv", multi_line=True).orderBy("movie_id").collect()] == titles
 
 
+def test_silver_and_quarantine_share_one_shuffle_of_the_ratings(spark):
+    rows = [(1, 1, 3.0, 5), (1, 1, 3.0, 5), (1, 1, 4.0, 5), (1, 1, 5.0, None), (2, 1, 3.0, None), (2, 1, 9.0, 1), (None, 1, 3.0, 1)]
+    raw = spark.createDataFrame(rows, schemas.RATINGS)
+    with shared(ranked_ratings(raw)) as ranked:
+        kept, dropped = first_ratings(ranked), quarantine_ratings(raw, ranked=ranked)
+        assert plain_rows(kept) == plain_rows(clean_ratings(raw))
+        assert plain_rows(dropped) == plain_rows(quarantine_ratings(raw))
+        for rows_out in (kept, dropped):
+            # what stands below the cached rows was computed once, before
+            assert "Exchange" not in rows_out._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+            assert "InMemoryRelation" in rows_out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_features_deal_the_ratings_out_twice(spark):
     tables_dir = data_dir("sf0.001")
     plan = executed_plan(features.rating_features_as_of_job(spark, tables_dir)).split("Initial Plan")[0]
