@@ -9,6 +9,8 @@ valid at any time, and what would be if some entries had never come.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from cinelake.operators import valid_rating_rows
 from cinelake.plans.cleaning import clean_ratings
 from cinelake.plans.feed import KEYS, valid_events
 from cinelake.sources import tables
+from cinelake.sources.parquet import COMPRESSION
 
 #: ``rating`` is null where an event deletes; history rows have no ``feed_id``.
 ENTRY = T.StructType(
@@ -100,6 +103,38 @@ def ratings_at(history: DataFrame, instant: Column) -> DataFrame:
     return history.where(begun & lasting).select(*KEYS, "rating")
 
 
+_STORED = "user_id long, movie_id long, changed_at long, feed_id long, rating double, source string"
+
+
+def _write_dealt(entries: DataFrame, path: str) -> DataFrame:
+    """Write log entries in buckets by user and movie, and read them back; joins on these keys need no shuffle then.
+
+    Times are stored as whole microseconds, which take less space. Spark knows buckets only of
+    tables in its catalog, so the files have a name there until their reader is made.
+    """
+    spark, name = entries.sparkSession, f"rating_log_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = entries.withColumn("changed_at", F.unix_micros("changed_at"))
+    rows.write.bucketBy(buckets, *KEYS).saveAsTable(name, format="parquet", path=path, compression=COMPRESSION)
+    dealt = _with_times(spark.table(name))
+    spark.sql(f"DROP TABLE {name}")
+    return dealt
+
+
+def _with_times(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("changed_at", F.timestamp_micros("changed_at")).select(*ENTRY.names)
+
+
+def add_entries(log: DataFrame, added: DataFrame) -> DataFrame:
+    """What :func:`latest_entries` gives for both, if ``log`` holds one entry for each user and movie."""
+    new = latest_entries(added)
+    keyed = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+    old, late = (d.where(keyed).select(*KEYS, _precedence().alias(name)) for d, name in ((log, "a"), (new, "b")))
+    won = old.join(late, KEYS, "full").select(*KEYS, F.greatest("a", "b").alias("w")).select(*KEYS, "w.*")
+    # a join doesn't match null keys
+    return won.select(*ENTRY.names).unionByName(latest_entries(log.where(~keyed).unionByName(new.where(~keyed))).select(*ENTRY.names))
+
+
 def compact_monthly(spark: SparkSession, log: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     """Add a feed to a log month by month of arrival, keeping only what counts after each month.
 
@@ -111,23 +146,21 @@ def compact_monthly(spark: SparkSession, log: DataFrame, feed: DataFrame, root:
     """
     arrivals = f"{root}/arrivals"
     events = valid_events(feed).withColumn("month", F.trunc("received_at", "month"))
-    events.select(*KEYS, "event_at", "feed_id", "op_norm", "rating", "source", "month").write.partitionBy("month").parquet(arrivals)
+    events.select(*KEYS, "event_at", "feed_id", "op_norm", "rating", "source", "month").write.partitionBy("month").parquet(arrivals, compression=COMPRESSION)
     arrived = spark.read.schema("user_id long, movie_id long, event_at timestamp, feed_id long, op_norm string, rating double, source string, month date").parquet(arrivals)
-    log.select(*ENTRY.names).write.parquet(f"{root}/log-0")
+    after = _write_dealt(log.select(*ENTRY.names), f"{root}/log-0")
     counts = []
     for turn, row in enumerate(arrived.select("month").distinct().orderBy("month").collect(), 1):
-        before = spark.read.schema(ENTRY).parquet(f"{root}/log-{turn - 1}")
-        added = event_entries(arrived.where(F.col("month") == row.month))
-        latest_entries(before.unionByName(added)).write.parquet(f"{root}/log-{turn}")
+        before, added = after, event_entries(arrived.where(F.col("month") == row.month))
+        after = _write_dealt(add_entries(before, added), f"{root}/log-{turn}")
         n, old = added.count(), before.count()
-        after = spark.read.schema(ENTRY).parquet(f"{root}/log-{turn}").agg(F.count("*"), F.count_if(F.col("rating").isNull())).first()
-        counts.append((row.month, n, old + n, *after))
+        counts.append((row.month, n, old + n, *after.agg(F.count("*"), F.count_if(F.col("rating").isNull())).first()))
     return spark.createDataFrame(counts, "month date, added long, entries_before long, entries_after long, deletes_after long")
 
 
 def latest_log(spark: SparkSession, root: str, months: int) -> DataFrame:
     """The log that :func:`compact_monthly` left after so many months."""
-    return spark.read.schema(ENTRY).parquet(f"{root}/log-{months}")
+    return _with_times(spark.read.schema(_STORED).parquet(f"{root}/log-{months}"))
 
 
 # --- jobs over a folder of raw tables -------------------------------------------------

@@ -116,6 +116,18 @@ def test_gold_rows_match_sql_and_each_table_is_one_file(spark, scratch):
     assert current(spark, scratch).number == 1
 
 
+def test_compacting_joins_new_entries_without_dealing_out_the_log(spark, scratch):
+    at = [T0 + dt.timedelta(hours=h) for h in range(4)]
+    old = [(u, 1, at[1], None, 3.0, None) for u in range(50)] + [(None, 1, at[1], None, 3.0, None), (99, 1, None, None, 2.0, None)]
+    new = [(0, 1, at[0], 1, 1.0, "tv"), (1, 1, at[1], 2, 1.0, "tv"), (2, 1, at[2], 3, None, "tv"), (2, 1, at[3], 4, 5.0, None), (None, 1, at[2], 5, 4.0, "tv"), (99, 1, at[0], 6, 1.0, "tv"), (7, 2, at[0], 7, 1.0, "tv")]
+    log, added = (spark.createDataFrame(rows, rating_log.ENTRY) for rows in (old, new))
+    stored = rating_log._write_dealt(log, f"{scratch}/log")
+    both = rating_log.add_entries(stored, added)
+    assert plain_rows(both) == plain_rows(rating_log.latest_entries(log.unionByName(added)))
+    assert "Bucketed: true" in both._jdf.queryExecution().executedPlan().toString()
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("rating_log")]
+
+
 def test_history_ends_where_the_merged_ratings_are(spark):
     folder = data_dir("sf0.001")
     history = rating_log.rating_history_job(spark, folder).cache()
